@@ -74,7 +74,7 @@ def valid_date_text(c) -> Column:
     """True when text is eight digits forming a real calendar date."""
     c = _col(c)
     return F.coalesce(
-        c.rlike("^[0-9]{8}$") & F.try_to_date(c, F.lit("yyyyMMdd")).isNotNull(),
+        c.rlike("^[0-9]{8}$") & F.try_to_date(c, "yyyyMMdd").isNotNull(),
         F.lit(False),
     )
 
@@ -82,7 +82,7 @@ def valid_date_text(c) -> Column:
 def text_to_date(c) -> Column:
     """``yyyyMMdd`` text to DATE; NULL when it is not a real date."""
     c = _col(c)
-    return F.when(valid_date_text(c), F.try_to_date(c, F.lit("yyyyMMdd")))
+    return F.when(valid_date_text(c), F.try_to_date(c, "yyyyMMdd"))
 
 
 def dept_order_keys(c) -> list[Column]:
