@@ -96,20 +96,20 @@ def dept_order_keys(c) -> list[Column]:
     ]
 
 
-def _fold_one(text):
-    if text is None:
-        return None
-    return " ".join(unicodedata.normalize("NFC", text).split()).upper()
+def fold_text(c) -> Column:
+    """Unicode NFC, trimmed, inner whitespace runs to one space, upper case.
 
+    A Pandas UDF (Arrow batches), since Spark has no Unicode normalisation.
+    The function is defined here so that it is shipped to executors by value.
+    """
 
-@F.pandas_udf(T.StringType())
-def _fold_series(s: pd.Series) -> pd.Series:
-    return s.map(_fold_one, na_action="ignore")
+    def fold_series(s: pd.Series) -> pd.Series:
+        def fold_one(text):
+            return " ".join(unicodedata.normalize("NFC", text).split()).upper()
 
+        return s.map(fold_one, na_action="ignore")
 
-def fold_text(c) -> Column:
-    """Unicode NFC, trimmed, inner whitespace runs to one space, upper case."""
-    return _fold_series(_col(c))
+    return F.pandas_udf(fold_series, T.StringType())(_col(c))
 
 
 __all__ = [

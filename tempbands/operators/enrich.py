@@ -9,7 +9,9 @@ broadcast without that size check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tempbands.functions import (
@@ -30,18 +32,19 @@ def join_sales_stores(daily_sales: DataFrame, stores: DataFrame) -> DataFrame:
     A store number listed twice multiplies its sales rows, and sales of
     unknown stores drop out.
     """
-    return daily_sales.join(stores, daily_sales["store_id"] == stores["store"], "inner")
+    dim = stores.select(F.col("store").alias("_store"), "location")
+    return daily_sales.join(dim, F.col("store_id") == F.col("_store"), "inner").drop("_store")
 
 
 def store_sales(daily_sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Every sales row with its store's location, text department and day key."""
-    joined = join_sales_stores(daily_sales, stores)
+    joined = join_sales_stores(daily_sales.select("store_id", "dept", "date", "sales"), stores)
     return joined.select(
-        daily_sales["store_id"],
-        stores["location"],
-        dept_text(daily_sales["dept"]).alias("dept"),
-        date_key(daily_sales["date"]).alias("date"),
-        daily_sales["sales"],
+        "store_id",
+        "location",
+        dept_text("dept").alias("dept"),
+        date_key("date").alias("date"),
+        "sales",
     )
 
 
@@ -68,6 +71,7 @@ def location_day_means(
     readings: DataFrame,
     stations: DataFrame,
     obs_type: str | None = None,
+    location_fn: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Mean reading per location text and date text.
 
@@ -76,12 +80,16 @@ def location_day_means(
     skipped, a NaN makes the mean NaN, and a day whose values are all NULL has
     a NULL mean.  The mean is order-independent (see ``functions.means``).
     Grouping on the join key itself lets the join with sales reuse this
-    aggregate's hash partitioning.
+    aggregate's hash partitioning.  ``location_fn`` rewrites the station
+    location text (for example to fold it) before pooling.
     """
     if obs_type is not None:
         readings = readings.where(F.col("obs_type") == F.lit(obs_type))
+    location = location_key("state", "name")
+    if location_fn is not None:
+        location = location_fn(location)
     located = readings.select("station_id", "date", "obs_value").join(
-        stations.select("station_id", location_key("state", "name").alias("location")),
+        stations.select("station_id", location.alias("location")),
         "station_id",
         "inner",
     )
@@ -137,12 +145,19 @@ def sales_with_temperature(
     bands: Bands = DEFAULT_BANDS,
     obs_type: str | None = None,
     keep_store: bool = False,
+    location_fn: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
-    """Sales rows joined to their location's daily mean temperature and band."""
+    """Sales rows joined to their location's daily mean temperature and band.
+
+    ``location_fn``, when given, rewrites store and station location texts
+    alike before they are matched.
+    """
+    if location_fn is not None:
+        stores = stores.withColumn("location", location_fn(F.col("location")))
     sales = store_sales(daily_sales, stores)
     if not keep_store:
         sales = sales.drop("store_id")
-    means = location_day_means(readings, stations, obs_type=obs_type)
+    means = location_day_means(readings, stations, obs_type=obs_type, location_fn=location_fn)
     return attach_temperature(sales, means, bands)
 
 

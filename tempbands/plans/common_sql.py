@@ -15,13 +15,25 @@ def band_case_sql(expr: str, bands: Bands = DEFAULT_BANDS) -> str:
     return "CASE " + " ".join(parts) + f" ELSE {bands.count - 1} END"
 
 
-def location_days_cte(readings_filter: str = "TRUE") -> str:
+STATION_LOCATION = "st.state || ' ' || st.name"
+
+
+def fold_sql(expr: str) -> str:
+    """Unicode NFC, single inner spaces, trimmed, upper case."""
+    return f"upper(trim(regexp_replace(nfc_normalize({expr}), '\\s+', ' ', 'g')))"
+
+
+def location_days_cte(
+    readings_filter: str = "TRUE",
+    readings_table: str = "readings",
+    station_location: str = STATION_LOCATION,
+) -> str:
     """Mean reading per exact location text and date text."""
     return f"""
 location_days AS (
-  SELECT st.state || ' ' || st.name AS location, r.date AS date,
+  SELECT {station_location} AS location, r.date AS date,
          count(*) AS readings, favg(r.obs_value) AS mean_k
-  FROM readings r JOIN stations st ON r.station_id = st.station_id
+  FROM {readings_table} r JOIN stations st ON r.station_id = st.station_id
   WHERE st.state IS NOT NULL AND st.name IS NOT NULL AND ({readings_filter})
   GROUP BY 1, 2
 )"""
@@ -32,16 +44,19 @@ def joined_rows_ctes(
     sales_filter: str = "TRUE",
     readings_filter: str = "TRUE",
     sales_table: str = "daily_sales",
+    readings_table: str = "readings",
+    station_location: str = STATION_LOCATION,
+    store_location: str = "so.location",
 ) -> str:
     """CTEs ``location_days``, ``joined`` (every joined row) and ``banded``
     (joined rows with a known band)."""
-    return f"""{location_days_cte(readings_filter)},
+    return f"""{location_days_cte(readings_filter, readings_table, station_location)},
 joined AS (
-  SELECT s.store_id, so.location, CAST(s.dept AS VARCHAR) AS dept,
+  SELECT s.store_id, {store_location} AS location, CAST(s.dept AS VARCHAR) AS dept,
          strftime(s.date, '%Y%m%d') AS date, s.sales, w.mean_k,
          w.mean_k * 9 / 5 - 459.67 AS temp_f
   FROM {sales_table} s JOIN stores so ON s.store_id = so.store
-  JOIN location_days w ON w.location = so.location AND w.date = strftime(s.date, '%Y%m%d')
+  JOIN location_days w ON w.location = {store_location} AND w.date = strftime(s.date, '%Y%m%d')
   WHERE {sales_filter}
 ),
 with_band AS (
@@ -78,10 +93,17 @@ def band_report_sql(
     sales_filter: str = "TRUE",
     readings_filter: str = "TRUE",
     sales_table: str = "daily_sales",
+    readings_table: str = "readings",
+    station_location: str = STATION_LOCATION,
+    store_location: str = "so.location",
     prelude: str = "",
 ) -> str:
-    """The wide band report per location and department, plus ALL rows."""
-    return (
-        f"WITH {prelude}{joined_rows_ctes(bands, sales_filter, readings_filter, sales_table)},"
-        f"{band_stats_cte()}\n{pivot_select_sql('location, dept', bands)}"
+    """The wide band report per location and department, plus ALL rows.
+
+    ``prelude`` adds CTEs (ending in a comma) that the other arguments may
+    name as tables.
+    """
+    ctes = joined_rows_ctes(
+        bands, sales_filter, readings_filter, sales_table, readings_table, station_location, store_location
     )
+    return f"WITH {prelude}{ctes},{band_stats_cte()}\n{pivot_select_sql('location, dept', bands)}"
