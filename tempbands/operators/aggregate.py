@@ -23,6 +23,39 @@ def mean_of(total: Column, count: Column) -> Column:
     return F.try_divide(total.cast("double"), count.cast("double"))
 
 
+STAT_COLUMNS = ("joined_rows", "sales_rows", "total_sales")
+
+
+def detail_stats(banded: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Additive statistics per group: joined rows, non-NULL sales, exact total."""
+    return banded.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("joined_rows"),
+        F.count("sales").alias("sales_rows"),
+        F.sum("sales").cast(TOTAL_TYPE).alias("total_sales"),
+    )
+
+
+def sum_stats(stats: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Merge additive statistics rows per group."""
+    return stats.groupBy(*group).agg(
+        F.sum("joined_rows").alias("joined_rows"),
+        F.sum("sales_rows").alias("sales_rows"),
+        F.sum("total_sales").cast(TOTAL_TYPE).alias("total_sales"),
+    )
+
+
+def add_subtotals(detail: DataFrame, keys: Sequence[str], dept: str = "dept") -> DataFrame:
+    """Add a department ``ALL`` row per key and band, merged from the detail rows."""
+    subtotal = sum_stats(detail, [*keys, "band_index"]).withColumn(dept, F.lit(ALL))
+    return detail.unionByName(subtotal)
+
+
+def with_mean(stats: DataFrame, group: Sequence[str]) -> DataFrame:
+    return stats.select(
+        *group, *STAT_COLUMNS, mean_of(F.col("total_sales"), F.col("sales_rows")).alias("mean_sales")
+    )
+
+
 def band_stats(
     banded: DataFrame,
     keys: Sequence[str] = ("location",),
@@ -32,34 +65,15 @@ def band_stats(
     """Counts, exact totals and means per key, department and band.
 
     ``banded`` holds one row per joined sales row with ``band_index`` set.
-    With ``with_subtotals`` each key also gets department ``ALL`` over all of
-    its rows: the row-weighted mean, not a mean of department means.
+    With subtotals each key also gets department ``ALL`` over all of its rows:
+    the row-weighted mean, not a mean of department means.
     """
     keys = list(keys)
     group = keys + ([dept] if dept else []) + ["band_index"]
-    detail = banded.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("joined_rows"),
-        F.count("sales").alias("sales_rows"),
-        F.sum("sales").cast(TOTAL_TYPE).alias("total_sales"),
-    )
+    detail = detail_stats(banded, group)
     if dept and with_subtotals:
-        subtotal = (
-            detail.groupBy(*keys, "band_index")
-            .agg(
-                F.sum("joined_rows").alias("joined_rows"),
-                F.sum("sales_rows").alias("sales_rows"),
-                F.sum("total_sales").cast(TOTAL_TYPE).alias("total_sales"),
-            )
-            .withColumn(dept, F.lit(ALL))
-        )
-        detail = detail.unionByName(subtotal)
-    return detail.select(
-        *group,
-        "joined_rows",
-        "sales_rows",
-        "total_sales",
-        mean_of(F.col("total_sales"), F.col("sales_rows")).alias("mean_sales"),
-    )
+        detail = add_subtotals(detail, keys, dept)
+    return with_mean(detail, group)
 
 
 def pivot_bands(
