@@ -91,3 +91,25 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """All four source tables, keyed by name."""
     return {name: read_source(spark, data_dir, name) for name in SOURCE_SCHEMAS}
+
+
+def stream_path(data_dir: str, name: str) -> str:
+    """Path for a file stream of a source table.
+
+    A folder (a landing area receiving new files) is streamed as is.  A file
+    stream needs a folder or a pattern, so a single file is streamed through a
+    pattern that matches exactly that file.
+    """
+    path = table_path(data_dir, name)
+    if os.path.isfile(path):
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
+
+
+def read_source_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+    """A source table as a file stream with its declared schema."""
+    return (
+        spark.readStream.schema(SOURCE_SCHEMAS[name])
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .parquet(stream_path(data_dir, name))
+    )
