@@ -48,6 +48,11 @@ def _norm(value):
     return value
 
 
+def sorted_rows(df) -> list[tuple]:
+    """Collected rows, normalised and in a fixed order."""
+    return _rows([tuple(r) for r in df.collect()])
+
+
 def _rows(records: list[tuple]) -> list[tuple]:
     rows = [tuple(_norm(v) for v in r) for r in records]
     return sorted(rows, key=lambda r: tuple((v is None, str(type(v)), str(v)) for v in r))
