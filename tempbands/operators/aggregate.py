@@ -45,9 +45,22 @@ def sum_stats(stats: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def add_subtotals(detail: DataFrame, keys: Sequence[str], dept: str = "dept") -> DataFrame:
-    """Add a department ``ALL`` row per key and band, merged from the detail rows."""
-    subtotal = sum_stats(detail, [*keys, "band_index"]).withColumn(dept, F.lit(ALL))
-    return detail.unionByName(subtotal)
+    """Add a department ``ALL`` row per key and band, merged from the detail rows.
+
+    One grouping-sets aggregation over the (small) detail table gives both
+    levels, so the detail is computed once; ``grouping`` tells a subtotal from
+    a department that is itself NULL.
+    """
+    keys = list(keys)
+    sets = [[*keys, dept, "band_index"], [*keys, "band_index"]]
+    merged = detail.groupingSets(sets, *keys, dept, "band_index").agg(
+        F.sum("joined_rows").alias("joined_rows"),
+        F.sum("sales_rows").alias("sales_rows"),
+        F.sum("total_sales").cast(TOTAL_TYPE).alias("total_sales"),
+        F.grouping(dept).alias("_subtotal"),
+    )
+    label = F.when(F.col("_subtotal") == 1, F.lit(ALL)).otherwise(F.col(dept))
+    return merged.select(*keys, label.alias(dept), "band_index", *STAT_COLUMNS)
 
 
 def with_mean(stats: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -22,6 +22,7 @@ from tempbands.functions import (
     dept_text,
     kelvin_to_fahrenheit,
     location_key,
+    text_to_date,
 )
 from tempbands.functions.means import exact_mean
 
@@ -137,6 +138,20 @@ def attach_temperature(sales: DataFrame, day_means: DataFrame, bands: Bands = DE
     return joined.select(*sales.columns, "mean_k", *_temperature_columns("mean_k", bands))
 
 
+def store_day_temperature(stores: DataFrame, day_means: DataFrame) -> DataFrame:
+    """Each store row's location-day means: ``_store``, ``location``, ``_day``, ``mean_k``.
+
+    Only date texts that are real ``yyyyMMdd`` dates can equal a sales day
+    key, so matching on the parsed DATE is the same as matching on the text.
+    The result has one row per store row and weather day: far fewer rows
+    than sales, which carry one row per store, department and day.
+    """
+    days = day_means.select("location", text_to_date("date").alias("_day"), "mean_k").where(
+        F.col("_day").isNotNull()
+    )
+    return stores.select(F.col("store").alias("_store"), "location").join(days, "location")
+
+
 def sales_with_temperature(
     daily_sales: DataFrame,
     stores: DataFrame,
@@ -149,16 +164,29 @@ def sales_with_temperature(
 ) -> DataFrame:
     """Sales rows joined to their location's daily mean temperature and band.
 
-    ``location_fn``, when given, rewrites store and station location texts
-    alike before they are matched.
+    Weather is first joined to the stores, so the large sales table is
+    shuffled on compact keys (store number and DATE) and carries no location
+    text through the shuffle.  ``location_fn``, when given, rewrites store and
+    station location texts alike before they are matched.
     """
     if location_fn is not None:
         stores = stores.withColumn("location", location_fn(F.col("location")))
-    sales = store_sales(daily_sales, stores)
-    if not keep_store:
-        sales = sales.drop("store_id")
     means = location_day_means(readings, stations, obs_type=obs_type, location_fn=location_fn)
-    return attach_temperature(sales, means, bands)
+    store_days = store_day_temperature(stores, means)
+    sales = daily_sales.select("store_id", "dept", "date", "sales")
+    joined = sales.join(
+        store_days, (F.col("store_id") == F.col("_store")) & (F.col("date") == F.col("_day")), "inner"
+    )
+    columns = ["store_id"] if keep_store else []
+    return joined.select(
+        *columns,
+        "location",
+        dept_text("dept").alias("dept"),
+        date_key("date").alias("date"),
+        "sales",
+        "mean_k",
+        *_temperature_columns("mean_k", bands),
+    )
 
 
 def banded_rows(with_temperature: DataFrame) -> DataFrame:
