@@ -117,8 +117,11 @@ def location_weather_clusters(spark: SparkSession, data_dir: str, k: int = 3, se
     vectors = VectorAssembler(inputCols=labels, outputCol="features").transform(profiles)
     # The number of locations bounds k; counting them is one small aggregate.
     n = vectors.count()
-    model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
-    clustered = model.transform(vectors)
+    if n < 2:
+        clustered = vectors.withColumn("cluster", F.lit(0))
+    else:
+        model = KMeans(k=min(k, n), seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
+        clustered = model.transform(vectors)
     return clustered.select(
         "location", F.col("cluster").cast("int").alias("cluster"), vector_to_array("features").alias("profile")
     )
