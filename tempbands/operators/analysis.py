@@ -143,3 +143,36 @@ def location_daily_totals(banded: DataFrame) -> DataFrame:
         F.max("temp_f").alias("temp_f"),
         F.max("band_index").alias("band_index"),
     )
+
+
+def band_mean_confidence(banded: DataFrame, keys=("location",), z: float = 1.96) -> DataFrame:
+    """Mean sales per key, department (plus ``ALL``) and band with a normal interval.
+
+    ``stddev_sales`` is the sample standard deviation (NULL below two rows),
+    ``stderr`` its ratio to the square root of the row count, and
+    ``ci_low``/``ci_high`` the mean minus/plus ``z`` standard errors.  The
+    variance is a mergeable aggregate, and both levels come from one
+    grouping-sets aggregation.
+    """
+    keys = list(keys)
+    rows = banded.where(F.col("sales").isNotNull()).withColumn("_y", F.col("sales").cast("double"))
+    sets = [[*keys, "dept", "band_index"], [*keys, "band_index"]]
+    grouped = rows.groupingSets(sets, *keys, "dept", "band_index").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("sales").cast(TOTAL_TYPE).alias("_total"),
+        F.stddev_samp("_y").alias("stddev_sales"),
+        F.grouping("dept").alias("_subtotal"),
+    )
+    mean = mean_of(F.col("_total"), F.col("n"))
+    stderr = F.col("stddev_sales") / F.sqrt(F.col("n").cast("double"))
+    return grouped.select(
+        *keys,
+        F.when(F.col("_subtotal") == 1, F.lit(ALL)).otherwise(F.col("dept")).alias("dept"),
+        "band_index",
+        "n",
+        mean.alias("mean_sales"),
+        "stddev_sales",
+        stderr.alias("stderr"),
+        (mean - F.lit(z) * stderr).alias("ci_low"),
+        (mean + F.lit(z) * stderr).alias("ci_high"),
+    )

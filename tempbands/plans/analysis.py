@@ -176,10 +176,37 @@ def location_day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_location.where(F.col("sales_days") > 0)
 
 
+BAND_MEAN_CONFIDENCE_SQL = f"""
+WITH {joined_rows_ctes()},
+p AS (SELECT * FROM banded WHERE sales IS NOT NULL),
+g AS (
+  SELECT location, dept, band_index, count(*) AS n, sum(sales)::DOUBLE / count(*) AS m,
+         stddev_samp(sales::DOUBLE) AS s
+  FROM p GROUP BY location, dept, band_index
+  UNION ALL
+  SELECT location, 'ALL', band_index, count(*), sum(sales)::DOUBLE / count(*), stddev_samp(sales::DOUBLE)
+  FROM p GROUP BY location, band_index
+)
+SELECT location, dept, band_index, n, m AS mean_sales, s AS stddev_sales, s / sqrt(n) AS stderr,
+       m - 1.96 * s / sqrt(n) AS ci_low, m + 1.96 * s / sqrt(n) AS ci_high
+FROM g
+"""
+
+
+def band_mean_confidence(spark: SparkSession, data_dir: str, z: float = 1.96) -> DataFrame:
+    """Mean sales per location, department and band with a 95% normal interval.
+
+    Shows whether the difference between two band means is larger than the
+    noise of daily sales.
+    """
+    return analysis.band_mean_confidence(joined_sales(spark, data_dir), z=z)
+
+
 __all__ = [
     "approx_distinct_location_days",
     "approx_sales_quantiles_by_band",
     "band_exposure",
+    "band_mean_confidence",
     "band_sales_lift",
     "equal_frequency_band_edges",
     "location_daily_totals",
