@@ -63,6 +63,11 @@ def add_subtotals(detail: DataFrame, keys: Sequence[str], dept: str = "dept") ->
     return merged.select(*keys, label.alias(dept), "band_index", *STAT_COLUMNS)
 
 
+def union_levels(detail: DataFrame, subtotals: DataFrame) -> DataFrame:
+    """Department rows followed by ``ALL`` rows, duplicates kept (by column name)."""
+    return detail.unionByName(subtotals)
+
+
 def with_mean(stats: DataFrame, group: Sequence[str]) -> DataFrame:
     return stats.select(
         *group, *STAT_COLUMNS, mean_of(F.col("total_sales"), F.col("sales_rows")).alias("mean_sales")

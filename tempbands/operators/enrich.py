@@ -49,9 +49,14 @@ def store_sales(daily_sales: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
+def join_readings_stations(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """Inner join of readings to stations on ``station_id``; unknown stations drop out."""
+    return readings.join(stations, "station_id", "inner")
+
+
 def located_readings(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Every reading of a known station with its state, name and location key."""
-    joined = readings.join(stations, "station_id", "inner")
+    joined = join_readings_stations(readings, stations)
     return joined.select(
         "station_id",
         "state",

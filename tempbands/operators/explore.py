@@ -56,11 +56,44 @@ def slice_condition(location: str | None = None, dept: str | None = None, defaul
     return cond
 
 
+def filter_location(report: DataFrame, location: str, default_dept: str = "1") -> DataFrame:
+    """One location chosen, no department: that location's default department."""
+    return report.where((F.col("location") == F.lit(location)) & (F.col("dept") == F.lit(default_dept)))
+
+
+def filter_location_dept(report: DataFrame, location: str, dept: str) -> DataFrame:
+    """Exact match on location and department."""
+    return report.where((F.col("location") == F.lit(location)) & (F.col("dept") == F.lit(dept)))
+
+
+def filter_dept(report: DataFrame, dept: str) -> DataFrame:
+    """One department at every location; ``ALL`` picks the subtotal rows."""
+    return report.where(F.col("dept") == F.lit(dept))
+
+
 def slice_report(
     report: DataFrame, location: str | None = None, dept: str | None = None, default_dept: str = "1"
 ) -> DataFrame:
-    """Report rows of one viewer selection, unchanged."""
-    return report.where(slice_condition(location, dept, default_dept))
+    """Report rows of one viewer selection, unchanged (rule of ``slice_condition``)."""
+    if location == ALL:
+        location = None
+    if location is not None and dept is None:
+        return filter_location(report, location, default_dept)
+    if location is not None:
+        return filter_location_dept(report, location, dept)
+    if dept is not None:
+        return filter_dept(report, dept)
+    return report
+
+
+def sort_locations(df: DataFrame, column: str = "location") -> DataFrame:
+    """Rows in location facet order (``ALL`` first, then code-point order) with a position."""
+    return with_position(df, location_facet_order_keys(column))
+
+
+def sort_depts(df: DataFrame, column: str = "dept") -> DataFrame:
+    """Rows in department order (``ALL``, numeric, other text, NULL) with a position."""
+    return with_position(df, dept_order_keys(column))
 
 
 def sort_report(report: DataFrame) -> DataFrame:
@@ -72,13 +105,12 @@ def distinct_locations(report: DataFrame) -> DataFrame:
     """Distinct report locations plus the ``ALL`` wildcard, in facet order."""
     values = report.select(F.col("location").alias("value")).where(F.col("value").isNotNull())
     values = values.unionByName(report.sparkSession.range(1).select(F.lit(ALL).alias("value"))).distinct()
-    return with_position(values, location_facet_order_keys("value"))
+    return sort_locations(values, "value")
 
 
 def distinct_depts(report: DataFrame) -> DataFrame:
     """Distinct report departments in facet order (``ALL`` only if present)."""
-    values = report.select(F.col("dept").alias("value")).distinct()
-    return with_position(values, dept_order_keys("value"))
+    return sort_depts(report.select(F.col("dept").alias("value")).distinct(), "value")
 
 
 def report_facets(report: DataFrame) -> DataFrame:

@@ -113,3 +113,15 @@ def read_source_stream(spark: SparkSession, data_dir: str, name: str, files_per_
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(stream_path(data_dir, name))
     )
+
+
+def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
+    """Name DataFrames as temporary views so SQL can refer to them."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+
+
+def sql_over_views(spark: SparkSession, tables: dict[str, DataFrame], query: str) -> DataFrame:
+    """Register ``tables`` as views and run ``query`` over them with Spark SQL."""
+    register_views(spark, tables)
+    return spark.sql(query)

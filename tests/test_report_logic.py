@@ -182,3 +182,27 @@ def test_partitioning_does_not_change_results(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+def test_viewer_filters_and_sql_views(spark):
+    from tempbands.operators.aggregate import union_levels
+    from tempbands.sources.tables import sql_over_views
+
+    report = hand_report(spark)
+    assert explore.filter_location(report, "AA North").count() == 1
+    assert explore.filter_location_dept(report, "AA North", "2").count() == 1
+    assert explore.filter_dept(report, "ALL").count() == 2
+    both = union_levels(explore.filter_dept(report, "1"), explore.filter_dept(report, "ALL"))
+    assert both.count() == 4
+    depts = [r.dept for r in explore.sort_depts(report.select("dept").distinct()).orderBy("position").collect()]
+    assert depts == ["ALL", "1", "2", "10"]
+    counted = sql_over_views(spark, {"report": report}, "SELECT count(*) AS n FROM report WHERE dept = 'ALL'")
+    assert counted.first().n == 2
+
+
+def test_positions_are_consecutive_across_partitions(spark):
+    from tempbands.operators.ordering import with_position
+
+    df = spark.range(20000).select(((F.col("id") * 7919) % 20000).alias("k")).repartition(9)
+    ranked = with_position(df, [F.col("k").asc()]).collect()
+    assert [r.position for r in sorted(ranked, key=lambda r: r.k)] == list(range(1, 20001))
