@@ -176,3 +176,41 @@ def band_mean_confidence(banded: DataFrame, keys=("location",), z: float = 1.96)
         (mean - F.lit(z) * stderr).alias("ci_low"),
         (mean + F.lit(z) * stderr).alias("ci_high"),
     )
+
+
+def temperature_elasticity(banded: DataFrame, per_degrees: float = 10.0) -> DataFrame:
+    """Per department: sales change per ``per_degrees`` °F, within locations.
+
+    A pooled least-squares slope with location fixed effects: each location's
+    sales and temperatures are centred on that location's own means, so a
+    department is judged by how its sales move with the weather where it is,
+    not by which places are warm.  The centred co-moments of each location
+    come from ``covar_pop`` and ``var_pop`` (mergeable, numerically stable) and
+    are summed per department.  ``pct_change`` relates the change to the
+    department's mean sales.
+    """
+    pairs = _finite_pairs(banded).where(F.col("dept").isNotNull())
+    per_place = pairs.groupBy("dept", "location").agg(
+        F.count(F.lit(1)).alias("_n"),
+        (F.covar_pop("temp_f", "y") * F.count(F.lit(1))).alias("_sxy"),
+        (F.var_pop("temp_f") * F.count(F.lit(1))).alias("_sxx"),
+        F.sum("sales").cast(TOTAL_TYPE).alias("_total"),
+    )
+    per_dept = per_place.groupBy("dept").agg(
+        F.sum("_n").alias("n"),
+        F.count(F.lit(1)).alias("locations"),
+        F.sum("_sxy").alias("_sxy"),
+        F.sum("_sxx").alias("_sxx"),
+        F.sum("_total").cast(TOTAL_TYPE).alias("_total"),
+    )
+    slope = F.when(F.col("_sxx") > 0, F.col("_sxy") / F.col("_sxx"))
+    mean = mean_of(F.col("_total"), F.col("n"))
+    change = slope * F.lit(per_degrees)
+    return per_dept.select(
+        "dept",
+        "n",
+        "locations",
+        mean.alias("mean_sales"),
+        change.alias("change_per_10f"),
+        F.when(mean != 0, change / mean * F.lit(100.0)).alias("pct_change"),
+    )

@@ -202,11 +202,37 @@ def band_mean_confidence(spark: SparkSession, data_dir: str, z: float = 1.96) ->
     return analysis.band_mean_confidence(joined_sales(spark, data_dir), z=z)
 
 
+DEPT_TEMPERATURE_ELASTICITY_SQL = f"""
+WITH {joined_rows_ctes()}, {_PAIRS},
+g AS (
+  SELECT dept, location, count(*) AS n, covar_pop(temp_f, y) * count(*) AS sxy,
+         var_pop(temp_f) * count(*) AS sxx, sum(sales) AS total
+  FROM pairs WHERE dept IS NOT NULL GROUP BY dept, location
+),
+d AS (SELECT dept, sum(n) AS n, count(*) AS locations, sum(sxy) AS sxy, sum(sxx) AS sxx,
+             sum(total)::DOUBLE / sum(n) AS mean_sales FROM g GROUP BY dept)
+SELECT dept, n, locations, mean_sales,
+       CASE WHEN sxx > 0 THEN sxy / sxx * 10 END AS change_per_10f,
+       CASE WHEN sxx > 0 AND mean_sales <> 0 THEN sxy / sxx * 10 / mean_sales * 100 END AS pct_change
+FROM d
+"""
+
+
+def dept_temperature_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each department's sales change per 10 °F, within locations.
+
+    Ranks departments by weather sensitivity with location fixed effects, so
+    a department is not credited for being sold mostly in warm places.
+    """
+    return analysis.temperature_elasticity(joined_sales(spark, data_dir))
+
+
 __all__ = [
     "approx_distinct_location_days",
     "approx_sales_quantiles_by_band",
     "band_exposure",
     "band_mean_confidence",
+    "dept_temperature_elasticity",
     "band_sales_lift",
     "equal_frequency_band_edges",
     "location_daily_totals",
