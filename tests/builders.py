@@ -45,7 +45,7 @@ def write_folder(tables: dict[str, DataFrame], folder: str) -> str:
     return folder
 
 
-# The hand-worked case: two stores share "AA North", whose weather pools two
+# The hand-worked case, made up for the tests: two stores share "AA North", whose weather pools two
 # stations and every observation type; "BB South" has a cold and a hot day;
 # lower-case "bb" matches no store; unknown stores and stations drop out.
 HAND_STORES = [(1, "AA North"), (2, "AA North"), (3, "BB South"), (4, "CC Nowhere")]

@@ -115,6 +115,7 @@ def test_stores_listed_twice_multiply_sales(spark):
 
 
 def test_jdbc_credentials_come_from_the_environment(monkeypatch):
+    # User name and password made up for the test.
     monkeypatch.setenv(jdbc.USER_ENV, "reader")
     monkeypatch.setenv(jdbc.PASSWORD_ENV, "not-a-real-secret")
     props = jdbc.connection_properties()

@@ -20,9 +20,6 @@ from tempbands.streaming import ingest
 from tests.builders import frames, hand_tables, ts, write_folder
 from tests.compare import sorted_rows
 
-KEY = ["store_id", "dept", "date"]
-
-
 def test_sales_upsert_keeps_latest_and_ignores_repeats(spark, scratch):
     path = os.path.join(scratch, "sales")
     first = frames(
@@ -205,3 +202,47 @@ def test_publish_replaces_whole_and_survives_a_failed_run(spark, scratch):
     assert sorted_rows(spark.table("published_test")) == [(2, "b"), (3, "c")]
     publish_table(spark, second, "published_test", scratch)
     assert sorted_rows(spark.table("published_test")) == [(2, "b"), (3, "c")]
+
+
+def test_batch_job_command_line(spark, scratch, small_dir, monkeypatch):
+    monkeypatch.setenv(io.SOURCE_DIR_ENV, small_dir)
+    out = os.path.join(scratch, "cli")
+    assert io.main([out]) == 0
+    assert len([f for f in os.listdir(out) if f.startswith("part-")]) == 1
+    with pytest.raises(Exception):
+        io.main([out])
+
+
+def test_streamed_daily_temperature_takes_late_readings(spark, scratch):
+    from tempbands.streaming import temperature
+
+    t = hand_tables(spark)
+    landing = os.path.join(scratch, "landing")
+    t["readings"].coalesce(1).write.parquet(landing, mode="append")
+    table = os.path.join(scratch, "table")
+    checkpoint = os.path.join(scratch, "_checkpoint")
+
+    def run():
+        stream = spark.readStream.schema(READINGS).option("maxFilesPerTrigger", 1).parquet(landing)
+        q = (
+            temperature.daily_state_stream(stream, t["stations"])
+            .writeStream.outputMode("update")
+            .foreachBatch(temperature.upsert_updates(table))
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        q.awaitTermination()
+        state = read_table(spark, table, temperature.daily_state_stream(t["readings"], t["stations"]).schema.add("_epoch", "long"))
+        return {
+            (r.location, r.date): (r.readings, r.mean_k)
+            for r in temperature.temperature_from_state(state.drop(PART, "_epoch")).collect()
+        }
+
+    first = run()
+    assert first[("AA North", "20200101")] == (3, pytest.approx(272.0))
+    late = spark.createDataFrame([("S2", "20200101", "TMIN", 264.0, ts("2020-03-01", 6))], READINGS)
+    late.coalesce(1).write.parquet(landing, mode="append")
+    second = run()
+    assert second[("AA North", "20200101")] == (4, pytest.approx(270.0))
+    assert run() == second
