@@ -30,7 +30,6 @@ from tempbands.plans.common_sql import (
     band_report_sql,
     band_stats_cte,
     joined_rows_ctes,
-    location_days_cte,
     pivot_select_sql,
 )
 from tempbands.sources.tables import read_source, read_sources
@@ -257,7 +256,6 @@ __all__ = [
     "dept_band_means_all_locations",
     "joined_sales",
     "located_readings",
-    "location_days_cte",
     "report_long",
     "sales_with_temperature",
     "store_band_report",
