@@ -85,9 +85,10 @@ def location_day_means(
     station sharing the location text and every repeated row.  NULL values are
     skipped, a NaN makes the mean NaN, and a day whose values are all NULL has
     a NULL mean.  The mean is order-independent (see ``functions.means``).
-    Grouping on the join key itself lets the join with sales reuse this
-    aggregate's hash partitioning.  ``location_fn`` rewrites the station
-    location text (for example to fold it) before pooling.
+    Stations are joined before aggregating (a broadcast while the station
+    table is small), so partial aggregation on the map side already pools
+    the observation types and stations of a place.  ``location_fn`` rewrites
+    the station location text (for example to fold it) before pooling.
     """
     if obs_type is not None:
         readings = readings.where(F.col("obs_type") == F.lit(obs_type))
@@ -137,7 +138,8 @@ def attach_temperature(sales: DataFrame, day_means: DataFrame, bands: Bands = DE
     """Join located sales to their location-day mean on exact location and date text.
 
     Adds ``mean_k``, ``temp_f`` and ``band_index``; a NULL mean keeps the row
-    with NULL temperature and band.
+    with NULL temperature and band.  For whole tables prefer
+    ``sales_with_temperature``, which shuffles sales on compact keys.
     """
     joined = sales.join(day_means.select("location", "date", "mean_k"), ["location", "date"], "inner")
     return joined.select(*sales.columns, "mean_k", *_temperature_columns("mean_k", bands))
