@@ -130,3 +130,22 @@ def test_validation_counts_add_up(spark, odd_dir):
     assert len(rows) == 16
     assert all(0 <= r.failing_rows <= r.total_rows for r in rows)
     assert {r.table_name for r in rows} == {"stores", "daily_sales", "stations", "readings"}
+
+
+def test_folded_report_ignores_case_and_spacing(spark, scratch):
+    import os
+
+    from tempbands.plans.quality import band_report_folded_locations
+    from tests.builders import HAND_READINGS, HAND_SALES, write_folder
+    from tests.compare import sorted_rows
+
+    clean = write_folder(hand_tables(spark), os.path.join(scratch, "clean"))
+    # The same places spelled with other case and spacing, made up for the test.
+    messy_stores = [(1, " aa  north"), (2, "AA North "), (3, "bb south"), (4, "CC Nowhere")]
+    messy_stations = [("S1", "aa", "NORTH"), ("S2", "AA", "North"), ("S3", "BB", "South"), ("S4", "bb", "South")]
+    messy = write_folder(
+        frames(spark, messy_stores, messy_stations, HAND_READINGS, HAND_SALES), os.path.join(scratch, "messy")
+    )
+    want = sorted_rows(band_report_folded_locations(spark, clean))
+    assert sorted_rows(band_report_folded_locations(spark, messy)) == want
+    assert {r[0] for r in want} == {"AA NORTH", "BB SOUTH"}
