@@ -79,3 +79,42 @@ def test_equal_frequency_edges_within_rank_error(spark, small_dir):
     assert all(a.edge_f <= b.edge_f for a, b in zip(edges, edges[1:]))
     for e in edges:
         assert _rank_ok(values, e.edge_f, e.edge_index / 10, 0.01)
+
+
+def test_sales_shuffle_uses_compact_keys(spark, small_dir):
+    """With broadcasts off, as for large tables, sales shuffle on (store_id, date)."""
+    from tempbands.plans.report import sales_with_temperature
+
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {k: spark.conf.get(k) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        plan = sales_with_temperature(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    exchanges = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
+    assert any("hashpartitioning(store_id" in line for line in exchanges)
+    assert "SortMergeJoin [store_id" in plan
+
+
+def test_a_hot_key_with_most_rows_is_counted_whole(spark):
+    from tempbands.operators.aggregate import band_stats
+    from tempbands.operators.enrich import banded_rows, sales_with_temperature
+    from tests.builders import HAND_READINGS, HAND_SALES, HAND_STATIONS, HAND_STORES, frames, ts
+
+    # One delivery repeated 6000 times, made up for the test: a key holding most rows.
+    hot = [(1, 1, "2020-01-01", 10, ts("2020-01-02"))] * 6000
+    t = frames(spark, HAND_STORES, HAND_STATIONS, HAND_READINGS, HAND_SALES + hot)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "7")
+    try:
+        rows = banded_rows(
+            sales_with_temperature(t["daily_sales"].repartition(5), t["stores"], t["stations"], t["readings"])
+        )
+        stats = {(r.location, r.dept, r.band_index): (r.joined_rows, r.mean_sales) for r in band_stats(rows).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert stats[("AA North", "1", 3)] == (6002, (10 * 6001 + 30) / 6002)
+    assert stats[("AA North", "ALL", 3)][0] == 6003
