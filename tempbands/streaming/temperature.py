@@ -13,6 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tempbands.functions import DEFAULT_BANDS, Bands, band_index, kelvin_to_fahrenheit, location_key
 from tempbands.functions.means import mean_from_state, mean_state
@@ -75,5 +76,6 @@ def streaming_daily_temperature(spark: SparkSession, data_dir: str, out_dir: str
         .start()
     )
     query.awaitTermination()
-    state = read_table(spark, table, aggregated.schema.add("_epoch", "long")).drop(PART, "_epoch")
+    schema = T.StructType([*aggregated.schema.fields, T.StructField("_epoch", T.LongType())])
+    state = read_table(spark, table, schema).drop(PART, "_epoch")
     return temperature_from_state(state)

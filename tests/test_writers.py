@@ -6,6 +6,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tempbands.operators.aggregate import band_report_from_rows
 from tempbands.operators.enrich import banded_rows, sales_with_temperature
@@ -233,7 +234,9 @@ def test_streamed_daily_temperature_takes_late_readings(spark, scratch):
             .start()
         )
         q.awaitTermination()
-        state = read_table(spark, table, temperature.daily_state_stream(t["readings"], t["stations"]).schema.add("_epoch", "long"))
+        fields = temperature.daily_state_stream(t["readings"], t["stations"]).schema.fields
+        schema = T.StructType([*fields, T.StructField("_epoch", T.LongType())])
+        state = read_table(spark, table, schema)
         return {
             (r.location, r.date): (r.readings, r.mean_k)
             for r in temperature.temperature_from_state(state.drop(PART, "_epoch")).collect()
