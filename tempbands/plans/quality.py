@@ -22,7 +22,7 @@ VALID_TYPE_SQL = "{c} IN ('TMAX', 'TMIN', 'TAVG', 'TOBS')"
 OUT_OF_RANGE_SQL = "({c} IS NOT NULL AND NOT isnan({c}) AND ({c} < 173.15 OR {c} > 338.15))"
 
 READINGS_REASON_SQL = f"""
-SELECT r.station_id, r.date, r.obs_type, r.obs_value, r.loaded_at,
+SELECT r.station_id, r.date, r.obs_type, r.obs_value, r.loaded_at AT TIME ZONE 'UTC' AS loaded_at,
   CASE WHEN k.station_id IS NULL THEN 'unknown_station'
        WHEN NOT coalesce({VALID_DATE_SQL.format(c='r.date')}, FALSE) THEN 'bad_date'
        WHEN NOT coalesce({VALID_TYPE_SQL.format(c='r.obs_type')}, FALSE) THEN 'bad_type'
@@ -33,7 +33,7 @@ FROM readings r LEFT JOIN (SELECT DISTINCT station_id FROM stations) k ON r.stat
 """
 
 SALES_REASON_SQL = """
-SELECT s.store_id, s.dept, s.date, s.sales, s.loaded_at,
+SELECT s.store_id, s.dept, s.date, s.sales, s.loaded_at AT TIME ZONE 'UTC' AS loaded_at,
   CASE WHEN k.store IS NULL THEN 'unknown_store'
        WHEN s.dept IS NULL THEN 'null_dept'
        WHEN s.dept < 1 OR s.dept > 99 THEN 'bad_dept'
@@ -148,7 +148,7 @@ def band_report_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LATEST_SALES_SQL = """
-SELECT store_id, dept, date, sales, loaded_at FROM (
+SELECT store_id, dept, date, sales, loaded_at AT TIME ZONE 'UTC' AS loaded_at FROM (
   SELECT *, row_number() OVER (PARTITION BY store_id, dept, date
                                ORDER BY loaded_at DESC, sales DESC NULLS LAST) AS rn
   FROM daily_sales) WHERE rn = 1
