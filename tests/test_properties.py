@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
 from tempbands.plans.report import BAND_REPORT_SQL, band_report
@@ -49,3 +49,39 @@ def test_band_report_matches_sql_on_generated_tables(spark, stores, readings, sa
         os.path.join(tempfile.mkdtemp(prefix="tempbands-prop-"), "src"),
     )
     assert_same_rows(band_report(spark, folder), duck_from_folder(folder), BAND_REPORT_SQL)
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck), phases=[Phase.generate])
+@given(
+    stores=stores,
+    readings=readings,
+    sales=sales,
+    cut_readings=st.lists(st.integers(0, 2), min_size=15, max_size=15),
+    cut_sales=st.lists(st.integers(0, 2), min_size=25, max_size=25),
+)
+def test_incremental_state_over_random_batches_equals_batch_report(
+    spark, stores, readings, sales, cut_readings, cut_sales
+):
+    from pyspark.sql import functions as F
+
+    from tempbands.plans.incremental import BandReportState
+    from tests.compare import sorted_rows
+
+    store_rows = [(s, None if p[0] is None or p[1] is None else f"{p[0]} {p[1]}") for s, p in stores]
+    station_rows = [(f"S{i}", state, name) for i, (state, name) in enumerate(PLACES)]
+    # The batch of a row is carried in the hour of its load time.
+    reading_rows = [
+        (f"S{i}", day, kind, value, ts("2020-01-05", cut_readings[n]))
+        for n, (i, day, kind, value) in enumerate(readings)
+    ]
+    sales_rows = [(s, d, day, v, ts("2020-01-05", cut_sales[n])) for n, (s, d, day, v) in enumerate(sales)]
+    t = frames(spark, store_rows, station_rows, reading_rows, sales_rows)
+    root = tempfile.mkdtemp(prefix="tempbands-prop-state-")
+    state = BandReportState(spark, root, t["stores"], t["stations"])
+    for batch in range(3):
+        hour = F.hour("loaded_at") == batch
+        state.apply(t["daily_sales"].where(hour), t["readings"].where(hour), [f"batch-{batch}"])
+    folder = write_folder(t, os.path.join(root, "src"))
+    expected = band_report(spark, folder)
+    got = state.report()
+    assert sorted_rows(got) == sorted_rows(expected.select(*got.columns))
