@@ -85,3 +85,41 @@ def test_incremental_state_over_random_batches_equals_batch_report(
     expected = band_report(spark, folder)
     got = state.report()
     assert sorted_rows(got) == sorted_rows(expected.select(*got.columns))
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck), phases=[Phase.generate])
+@given(
+    rows=st.lists(
+        st.tuples(
+            st.integers(1, 3),
+            st.one_of(st.none(), st.integers(1, 2)),
+            st.sampled_from(DAYS + ["2020-02-10"]),
+            st.one_of(st.none(), st.decimals(-5, 50, places=2, allow_nan=False, allow_infinity=False)),
+            st.integers(0, 3),
+            st.integers(0, 2),
+        ),
+        min_size=1,
+        max_size=30,
+    )
+)
+def test_upserts_over_random_batches_equal_latest_rows(spark, rows):
+    from pyspark.sql import functions as F
+
+    from tempbands.operators.dedup import latest_daily_sales
+    from tempbands.plans.upserts import merge_sales
+    from tempbands.sinks.upsert import PART, read_table
+    from tempbands.sources.tables import DAILY_SALES
+    from tests.compare import sorted_rows
+
+    # Load hour and batch number per row are made up for the test.
+    sales_rows = [(s, d, day, v, ts("2020-03-01", hour)) for s, d, day, v, hour, _ in rows]
+    sales = frames(spark, [], [], [], sales_rows)["daily_sales"]
+    batches = spark.createDataFrame([(n, b) for n, (*_, b) in enumerate(rows)], "n long, b int")
+    numbered = sales.coalesce(1).withColumn("n", F.monotonically_increasing_id())
+    tagged = numbered.join(batches, "n")
+    path = os.path.join(tempfile.mkdtemp(prefix="tempbands-prop-upsert-"), "sales")
+    for b in range(3):
+        merge_sales(spark, path, tagged.where(F.col("b") == b).drop("n", "b"), f"batch-{b}")
+    merge_sales(spark, path, tagged.where(F.col("b") == 1).drop("n", "b"), "batch-1")
+    got = read_table(spark, path, DAILY_SALES).drop(PART)
+    assert sorted_rows(got) == sorted_rows(latest_daily_sales(sales))
