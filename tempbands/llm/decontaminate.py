@@ -57,24 +57,25 @@ def _grams(stream: np.ndarray) -> np.ndarray:
     return np.ndarray(len(stream) - Q + 1, "<u8", stream, strides=(1,))
 
 
-def banded_edits(pattern: np.ndarray, region: np.ndarray, width: int, most: int) -> tuple[int, int] | None:
-    """Best alignment of ``pattern`` with a part of ``region`` that starts in its first ``width`` places.
+def banded_edits(pattern: np.ndarray, text: np.ndarray, first: int, width: int, most: int) -> tuple[int, int] | None:
+    """Best alignment of ``pattern`` within the diagonals ``first`` to ``first + width - 1`` of ``text``.
 
-    Only ``width`` diagonals are filled in.  Returns the edits and where the part
-    ends, or None if more than ``most`` edits are needed.
+    Returns the edits and where the aligned part of ``text`` ends, or None if more than
+    ``most`` edits are needed.  Diagonals may begin before the text does.
     """
-    padded = np.zeros(len(pattern) + width, np.uint8)
-    padded[: min(len(region), len(padded))] = region[: len(padded)]
+    region = np.zeros(len(pattern) + width, np.uint8)
+    there = text[max(0, first) : max(0, first + len(region))]
+    region[max(0, -first) :][: len(there)] = there
     steps = np.arange(width)
     costs = np.zeros(width, np.int64)  # by diagonal; a match may start on any
     for i, letter in enumerate(pattern):
-        swapped = costs + (padded[i : i + width] != letter)
+        swapped = costs + (region[i : i + width] != letter)
         dropped = np.append(costs[1:], most + 1) + 1
         costs = np.minimum.accumulate(np.minimum(swapped, dropped) - steps) + steps
         if costs.min() > most:
             return None
     best = int(costs.argmin())
-    return int(costs[best]), min(len(pattern) + best, len(region))
+    return int(costs[best]), min(first + len(pattern) + best, len(text))
 
 
 class PassageIndex:
@@ -139,10 +140,9 @@ class PassageIndex:
         for i in np.flatnonzero(band >= self.least[cells // span]):
             window, k = self.windows[cells[i] // span], int(self.edits[cells[i] // span])
             first = int(cells[i] % span) * (k + 1) - shift - k
-            low, width = max(0, first), 4 * k + 2 + min(0, first)
-            aligned = banded_edits(window, stream[low : low + len(window) + width], width, k) if width > 0 else None
+            aligned = banded_edits(window, stream, first, 4 * k + 2, k)
             if aligned is not None:
-                edits, end = aligned[0], low + aligned[1]
+                edits, end = aligned
                 start = int(at[max(0, end - len(window))])
                 hit = found.setdefault(self.item_ids[cells[i] // span], [start, int(at[end - 1]) + 1, edits])
                 hit[:] = [min(hit[0], start), max(hit[1], int(at[end - 1]) + 1), max(hit[2], edits)]

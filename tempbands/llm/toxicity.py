@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -39,9 +40,10 @@ class ToxicityOptions:
     """``max_training_rows`` bounds the labelled sample that the word list is learned from."""
 
     max_training_rows: int = 20_000
-    prefixes: tuple[int, ...] = (4, 5, 6)
+    prefixes: tuple[int, ...] = (4, 5, 6, 7)
     least_texts: int = 3
-    least_precision: float = 0.6
+    prior_texts: float = 12.0  # clean texts that every word is taken to have been seen in besides
+    least_precision: float = 0.95
     channel_cost: float = 1.0  # of each look-alike letter, in nats
 
 
@@ -139,6 +141,7 @@ class Restorer:
     """Distinct words of a text, disguised ones restored."""
 
     def __init__(self, model: LetterModel, channel_cost: float):
+        self.model = model
         self.restore = lru_cache(maxsize=200_000)(lambda word: model.restore(word, channel_cost))
 
     def words(self, text: str | None) -> set[str]:
@@ -166,16 +169,33 @@ def _features(word: str, prefixes: tuple[int, ...]) -> list[str]:
     return [word, *(word[:n] + "-" for n in prefixes if len(word) > n)]
 
 
+def copy_marks(text: str | None, marks: int = 4) -> list[int]:
+    """A few minimal hashes of a text's three-word shingles; near copies share some of them."""
+    words = (text or "").split()
+    shingles = {" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))}
+    hashes = np.fromiter((zlib.crc32(s.encode("utf-8", "replace")) for s in shingles), np.uint64, len(shingles))
+    return [int((hashes * np.uint64(2 * n + 0x9E3779B1) % np.uint64(0xFFFFFFFB)).min()) for n in range(marks)]
+
+
+def one_of_each(rows: list[tuple[str, int, list[int]]]) -> list[tuple[str, int]]:
+    """Leave one of the rows ``(words, label, marks)`` that share a mark with each other."""
+    kept, seen = [], set()
+    for words, label, marks in rows:
+        own = set(enumerate(marks))
+        if seen.isdisjoint(own):
+            kept.append((words, label))
+        seen |= own
+    return kept
+
+
 def learn_features(texts: list[tuple[str, int]], options: ToxicityOptions) -> tuple[dict[str, float], float]:
     """Toxic words and word beginnings, with the share of the texts holding them that is toxic.
 
-    ``texts`` are ``(space-joined distinct words, label)``.  The list grows greedily, by
-    the feature that explains most of the toxic texts still unexplained; rare words
-    that merely accompany those are left out, also where a text has many copies.
-    The second result is the share of toxic texts among those without any feature.
+    ``texts`` are ``(space-joined distinct words, label)``, without near copies: else the
+    words that merely accompany a toxic one would seem toxic too.  The second result
+    is the share of toxic texts among those without any feature.
     """
     features = lambda words: {f for w in words.split() for f in _features(w, options.prefixes)}
-    texts = list(dict.fromkeys(texts))
     toxic = [features(words) for words, label in texts if label]
     times = Counter(f for found in toxic for f in found)
     times = {f: n for f, n in times.items() if n >= options.least_texts}
@@ -183,20 +203,9 @@ def learn_features(texts: list[tuple[str, int]], options: ToxicityOptions) -> tu
     for words, label in texts:
         if not label:
             clean.update(f for f in features(words) if f in times)
-    precision = lambda f, n: n / (n + clean[f] + 1)
-    left = {f: n for f, n in times.items() if precision(f, n) >= options.least_precision}
-    unexplained, weights = [found & left.keys() for found in toxic], {}
-    while left:
-        best = max(left, key=lambda f: (left[f] * precision(f, left[f]), len(f), f))
-        weights[best] = precision(best, times[best])
-        for found in unexplained:
-            if best in found:
-                for f in found:
-                    left[f] = left.get(f, 0) - 1
-        unexplained = [found for found in unexplained if best not in found]
-        left = {f: n for f, n in left.items() if n >= options.least_texts and precision(f, n) >= options.least_precision}
-    others = len(texts) - len(toxic) + len(unexplained)
-    return weights, (len(unexplained) + 0.5) / (others + 1)
+    weights = {f: n / (n + clean[f] + options.prior_texts) for f, n in times.items() if n >= options.least_precision * (n + clean[f])}
+    unexplained = sum(found.isdisjoint(weights) for found in toxic)
+    return weights, (unexplained + 0.5) / (len(texts) - len(toxic) + unexplained + 1)
 
 
 def toxicity_scores(docs: DataFrame, labelled: DataFrame, options: ToxicityOptions = ToxicityOptions()) -> Column:
@@ -219,15 +228,16 @@ def toxicity_scores(docs: DataFrame, labelled: DataFrame, options: ToxicityOptio
     sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) < kept)
     model, cost = letter_model(docs), options.channel_cost
 
-    @F.pandas_udf("string")
-    def distinct_words(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("words string, marks array<long>")
+    def evidence(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         restorer = Restorer(model, cost)
         for texts in batches:
-            yield pd.Series([" ".join(sorted(restorer.words(t))) for t in texts], dtype=object)
+            yield pd.DataFrame({"words": [" ".join(sorted(restorer.words(t))) for t in texts], "marks": [copy_marks(t) for t in texts]})
 
     training = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")  # max_training_rows rows
-    learned = training.select(distinct_words("text").alias("words"), "toxic").toPandas()
-    weights, rest = learn_features(list(zip(learned["words"], learned["toxic"], strict=True)), options)
+    found = training.select(evidence("text").alias("e"), "toxic", "doc_id").select("e.words", "toxic", "e.marks", "doc_id").toPandas()
+    found = found.sort_values("doc_id")
+    weights, rest = learn_features(one_of_each(list(zip(found["words"], found["toxic"], found["marks"], strict=True))), options)
     misses = {f: math.log1p(-w) for f, w in weights.items()}
 
     @F.pandas_udf("double")
@@ -236,8 +246,10 @@ def toxicity_scores(docs: DataFrame, labelled: DataFrame, options: ToxicityOptio
         for texts in batches:
             scores = []
             for text in texts:
-                telling = {f for w in restorer.words(text) for f in _features(w, options.prefixes) if f in misses}
-                scores.append(1 - (1 - rest) * math.exp(sum(misses[f] for f in telling)))
+                missed = sum(
+                    min(misses.get(f, 0.0) for f in _features(w, options.prefixes)) for w in restorer.words(text)
+                )
+                scores.append(1 - (1 - rest) * math.exp(missed))
             yield pd.Series(scores, dtype="float64")
 
     return score(docs["text"])
