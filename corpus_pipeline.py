@@ -19,7 +19,7 @@ from tempbands.llm.frames import read_table
 from tempbands.llm.packing import pack_documents
 from tempbands.llm.queries import TOXIC_FROM, toxicity
 from tempbands.llm.simhash import drop_near_duplicates
-from tempbands.llm.tokens import tokenizer_json
+from tempbands.llm.tokens import tokenizer_ranks
 from tempbands.session import checkpoint_root
 
 
@@ -46,7 +46,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Place of every document piece in training sequences."""
-    return pack_documents(docs, tokenizer_json())
+    return pack_documents(docs, tokenizer_ranks())
 
 
 STAGES = [

@@ -17,7 +17,7 @@ from tempbands.llm.packing import pack_documents
 from tempbands.llm.sharding import shard_rows
 from tempbands.llm.simhash import near_duplicate_groups
 from tempbands.llm.token_matrices import token_matrices
-from tempbands.llm.tokens import tokenizer_json
+from tempbands.llm.tokens import tokenizer_ranks
 from tempbands.llm.topk import exact_top_k, integer_vector
 from tempbands.llm.toxicity import toxicity_scores
 from tempbands.llm.url_templates import Rule, filter_urls
@@ -35,7 +35,7 @@ URL_RULES = (
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every document piece in training sequences of 1024 tokens."""
-    return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_json())
+    return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_ranks())
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def leaked_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_token_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as rows of packed token-id matrices."""
-    return token_matrices(read_table(spark, data_dir, "documents"), tokenizer_json())
+    return token_matrices(read_table(spark, data_dir, "documents"), tokenizer_ranks())
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,68 +1,69 @@
 """Exact token ids at corpus speed.
 
 Byte-level BPE never merges across a space that follows a visible character, so a
-text can be encoded word by word.  Words repeat, which lets a bounded cache answer
-most of them; the tokenizer itself only sees new ones.
+text can be encoded word by word.  Words repeat, and a bounded cache answers most
+of them; the tokenizer itself only sees new ones.
 """
 
 from __future__ import annotations
 
+import base64
 import os
 import re
+from array import array
 from functools import lru_cache
 
-import numpy as np
-
-TOKENIZER_FILE = "byte_bpe_50k.json"
+TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 TOKEN_BYTES = 4  # ids are kept as little-endian unsigned 32-bit integers
+# How this vocabulary cuts a text before merging.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _WIDE_SPACE = re.compile(r"\s ")
 
 
-def tokenizer_json(path: str | None = None) -> str:
-    """The tokenizer file's content; by default that of ``$TOKENIZER_DIR``."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
+def tokenizer_ranks(path: str | None = None) -> str:
+    """Content of the vocabulary's rank file; by default that of ``$TOKENIZER_DIR``."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="ascii") as file:
         return file.read()
 
 
-class TokenEncoder:
-    """Encodes texts to the bytes of their token ids.
+class TokenEncoder(dict):
+    """Encodes texts to the bytes of their token ids; as a dictionary, it caches words.
 
     Strings of special tokens in a text are ordinary text.
     """
 
-    def __init__(self, definition: str, cached_words: int = 400_000):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task per core
-        from tokenizers import Tokenizer
+    def __init__(self, ranks: str, cached_words: int = 500_000):
+        import tiktoken
 
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
+        pairs = (line.split() for line in ranks.splitlines())
+        ranked = {base64.b64decode(token): int(rank) for token, rank in pairs}
+        self._ids = tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=ranked, special_tokens={}).encode_ordinary
         self._cached_words = cached_words
-        self._known: dict[str, bytes] = {}
 
-    def _fresh(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+    def _fresh(self, text: str) -> bytes:
+        return array("I", self._ids(text)).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        """Ids of a word and the space before it."""
+        if len(self) >= self._cached_words:
+            self.clear()
+        bare = word.rstrip(".,")
+        if bare != word and bare[-1:].isalpha():  # the marks are tokens of their own
+            found = self[bare] + self._fresh(word[len(bare) :])
+        else:
+            found = self._fresh(" " + word)
+        self[word] = found
+        return found
 
     def encode(self, text: str) -> bytes:
         """Token ids of ``text``, each as four little-endian bytes."""
-        if not text:
-            return b""
         if _WIDE_SPACE.search(text):  # runs of white space are tokens of their own
-            return self._fresh([text])[0]
+            return self._fresh(text)
         head, *words = text.split(" ")
-        parts = list(map(self._known.get, words))
-        if None in parts:
-            new = list({w for w, part in zip(words, parts, strict=True) if part is None})
-            if len(self._known) + len(new) > self._cached_words:
-                self._known.clear()
-                new = list(set(words))
-            found = dict(zip(new, self._fresh([" " + w for w in new]), strict=True))
-            self._known.update(found)
-            parts = list(map(self._known.__getitem__, words))
-        return (self._fresh([head])[0] if head else b"") + b"".join(parts)
+        return self._fresh(head) + b"".join(map(self.__getitem__, words))
 
 
 @lru_cache(maxsize=2)
-def encoder(definition: str) -> TokenEncoder:
+def encoder(ranks: str) -> TokenEncoder:
     """One encoder per Python worker, so that its cache outlives a task."""
-    return TokenEncoder(definition)
+    return TokenEncoder(ranks)
