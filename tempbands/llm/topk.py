@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from tempbands.llm.frames import durable
 
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 2048
+TASK_ROWS = 4096
 QUERY_ROWS = 4096
 _EXACT = 1 << 53  # float64 sums of integers are exact below
 _PROBED = 8  # non-essential terms looked at between two prunings
@@ -96,6 +97,7 @@ def exact_top_k(vectors: DataFrame, queries_every: int = 1, k: int = 10) -> Data
     rows = durable(rows.where("id is not null and size(vector) > 0").groupBy("id").agg(F.min("vector").alias("vector")))
     chosen = rows.where(F.col("id") % queries_every == 0)
     parts = 1 + chosen.count() // QUERY_ROWS
+    tasks = 1 + rows.count() // TASK_ROWS
     part = F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
     blocks = chosen.groupBy(part.alias("part"), F.size("vector").alias("width")).agg(
         F.collect_list(F.struct("id", "vector")).alias("queries")  # about QUERY_ROWS
@@ -120,8 +122,11 @@ def exact_top_k(vectors: DataFrame, queries_every: int = 1, k: int = 10) -> Data
                     ids, scores = block.search(query["id"], np.asarray(query["vector"], np.int64), k)
                     yield pd.DataFrame({"query_id": query["id"], "vec_id": ids, "score": scores})
 
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     packed = rows.mapInPandas(pack, "width int, ids binary, rows binary")
-    pairs = packed.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).join(blocks, ["part", "width"])
+    # Every block of queries meets every block of rows, spread over many tasks.
+    packed = packed.withColumn("task", F.pmod(F.xxhash64("ids"), F.lit(tasks)).cast("int")).withColumn("part", every(parts))
+    pairs = packed.join(blocks.withColumn("task", every(tasks)), ["part", "task", "width"])
     found = pairs.select("width", "ids", "rows", "queries").mapInPandas(search, "query_id long, vec_id long, score long")
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
