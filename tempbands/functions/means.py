@@ -3,7 +3,8 @@
 A plain ``avg`` over doubles depends on the order in which partial sums meet,
 which differs between runs on a cluster; a mean lying on a band edge could
 then land in either band.  Here finite values are summed exactly as
-decimals, so the mean is the same whatever the partitioning.  The state is a
+decimals and divided as such before the mean becomes a double, so it is the
+same whatever the partitioning.  The state is a
 handful of sums and counts, so it also merges across partial aggregates,
 batches and streaming micro-batches.
 
@@ -50,7 +51,7 @@ def mean_from_state(prefix: str = "") -> Column:
     """The mean described by state columns."""
     c = {name: F.col(prefix + name) for name in STATE_COLUMNS}
     finite_n = c["n_values"] - c["n_nan"] - c["n_pos_inf"] - c["n_neg_inf"]
-    exact_mean = c["exact_sum"].cast("double") / c["n_values"].cast("double")
+    exact_mean = (c["exact_sum"] / c["n_values"]).cast("double")
     float_mean = c["float_sum"] / c["n_values"].cast("double")
     return (
         F.when(c["n_values"] == 0, F.lit(None).cast("double"))
@@ -83,6 +84,6 @@ def exact_mean(value) -> Column:
         )
         .when(F.count(F.when(v == F.lit(float("inf")), 1)) > 0, F.lit(float("inf")))
         .when(F.count(F.when(v == F.lit(float("-inf")), 1)) > 0, F.lit(float("-inf")))
-        .when(F.count(exact) == finite_n, F.sum(exact).cast("double") / n_values.cast("double"))
+        .when(F.count(exact) == finite_n, (F.sum(exact) / n_values).cast("double"))
         .otherwise(F.sum(F.when(finite, v)) / n_values.cast("double"))
     )

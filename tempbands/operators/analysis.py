@@ -90,7 +90,7 @@ def temperature_correlation(banded: DataFrame) -> DataFrame:
     return stats.select("dept", "n", F.when(ok, F.col("_r")).alias("r"))
 
 
-def sales_quantiles(banded: DataFrame, quantiles=(0.1, 0.5, 0.9), accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+def sales_quantiles(banded: DataFrame, quantiles=(0.1, 0.5, 0.9), accuracy: int = 1_000) -> DataFrame:
     """Approximate sales quantiles per department and band (exact row counts).
 
     ``percentile_approx`` keeps a mergeable sketch per group with rank error
@@ -103,7 +103,7 @@ def sales_quantiles(banded: DataFrame, quantiles=(0.1, 0.5, 0.9), accuracy: int
     return stats.select("dept", "band_index", "row_count", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def distinct_location_days(banded: DataFrame, rsd: float = 0.02) -> DataFrame:
+def distinct_location_days(banded: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per band: exact joined rows and approximate distinct location-days (HLL++)."""
     return banded.groupBy("band_index").agg(
         F.count(F.lit(1)).alias("joined_rows"),

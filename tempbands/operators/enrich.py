@@ -134,17 +134,6 @@ def daily_location_temperature(
     )
 
 
-def attach_temperature(sales: DataFrame, day_means: DataFrame, bands: Bands = DEFAULT_BANDS) -> DataFrame:
-    """Join located sales to their location-day mean on exact location and date text.
-
-    Adds ``mean_k``, ``temp_f`` and ``band_index``; a NULL mean keeps the row
-    with NULL temperature and band.  For whole tables prefer
-    ``sales_with_temperature``, which shuffles sales on compact keys.
-    """
-    joined = sales.join(day_means.select("location", "date", "mean_k"), ["location", "date"], "inner")
-    return joined.select(*sales.columns, "mean_k", *_temperature_columns("mean_k", bands))
-
-
 def store_day_temperature(stores: DataFrame, day_means: DataFrame) -> DataFrame:
     """Each store row's location-day means: ``_store``, ``location``, ``_day``, ``mean_k``.
 
@@ -152,11 +141,18 @@ def store_day_temperature(stores: DataFrame, day_means: DataFrame) -> DataFrame:
     key, so matching on the parsed DATE is the same as matching on the text.
     The result has one row per store row and weather day: far fewer rows
     than sales, which carry one row per store, department and day.
+
+    Many stores can share one location, so the join also goes by day of the
+    month: each store is repeated for the 31 of them, and no task gets a
+    location's whole output.
     """
     days = day_means.select("location", text_to_date("date").alias("_day"), "mean_k").where(
         F.col("_day").isNotNull()
     )
-    return stores.select(F.col("store").alias("_store"), "location").join(days, "location")
+    days = days.withColumn("_month_day", F.dayofmonth("_day"))
+    every_day = F.explode(F.sequence(F.lit(1), F.lit(31))).alias("_month_day")
+    spread = stores.select(F.col("store").alias("_store"), "location", every_day)
+    return spread.join(days, ["location", "_month_day"]).select("location", "_store", "_day", "mean_k")
 
 
 def sales_with_temperature(

@@ -6,9 +6,7 @@ for filtering, and the chart series with the slice maximum.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tempbands.functions import ALL, DEFAULT_BANDS, Bands, dept_order_keys
@@ -19,42 +17,6 @@ from tempbands.operators.ordering import (
     with_position,
 )
 
-KEY_COLUMNS = ("location", "dept")
-
-
-def measure_columns(report: DataFrame, keys: Sequence[str] = KEY_COLUMNS) -> list[str]:
-    """Every column except the keys is a measure, in column order."""
-    return [c for c in report.columns if c not in keys]
-
-
-def select_measures(report: DataFrame, keys: Sequence[str] = KEY_COLUMNS) -> DataFrame:
-    """Keys plus every measure as double; NaN and non-numeric text become NULL."""
-    cells = []
-    for c in measure_columns(report, keys):
-        value = F.col(c).try_cast("double")
-        cells.append(F.when(~F.isnan(value), value).alias(c))
-    return report.select(*keys, *cells)
-
-
-def slice_condition(location: str | None = None, dept: str | None = None, default_dept: str = "1") -> Column:
-    """The viewer's selection rule as a predicate.
-
-    * location unset or ``ALL``: no location filter;
-    * location set, department unset: that location's ``default_dept`` only;
-    * both set: that pair;
-    * department only: that department at every location (``ALL`` picks
-      the subtotal rows).
-    """
-    if location == ALL:
-        location = None
-    cond = F.lit(True)
-    if location is not None:
-        cond = cond & (F.col("location") == F.lit(location))
-        cond = cond & (F.col("dept") == F.lit(dept if dept is not None else default_dept))
-    elif dept is not None:
-        cond = cond & (F.col("dept") == F.lit(dept))
-    return cond
-
 
 def filter_location(report: DataFrame, location: str, default_dept: str = "1") -> DataFrame:
     """One location chosen, no department: that location's default department."""
@@ -74,7 +36,14 @@ def filter_dept(report: DataFrame, dept: str) -> DataFrame:
 def slice_report(
     report: DataFrame, location: str | None = None, dept: str | None = None, default_dept: str = "1"
 ) -> DataFrame:
-    """Report rows of one viewer selection, unchanged (rule of ``slice_condition``)."""
+    """Report rows of one viewer selection, unchanged.
+
+    * location unset or ``ALL``: no location filter;
+    * location set, department unset: that location's ``default_dept`` only;
+    * both set: that pair;
+    * department only: that department at every location (``ALL`` picks
+      the subtotal rows).
+    """
     if location == ALL:
         location = None
     if location is not None and dept is None:
@@ -133,10 +102,11 @@ def chart_series(
     bands: Bands = DEFAULT_BANDS,
 ) -> DataFrame:
     """The data behind the chart: slice, unpivot, order, attach the slice maximum."""
-    sliced = slice_report(report, location, dept)
-    series = unpivot_bands(sliced, bands=bands, with_bounds=False)
+    # Report rows are numbered first; their bands then follow by arithmetic.
+    sliced = sort_report(slice_report(report, location, dept)).withColumnRenamed("position", "_row")
+    series = unpivot_bands(sliced, keys=("location", "dept", "_row"), bands=bands, with_bounds=False)
     top = max_value(series).withColumn("_one", F.lit(1))
     # The maximum is a single row, so this join broadcasts one row.
     with_max = series.withColumn("_one", F.lit(1)).join(F.broadcast(top), "_one").drop("_one")
-    ordered = with_position(with_max, report_order_keys() + [F.col("band_index").asc()])
-    return ordered.select("location", "dept", "band", "band_index", "value", "slice_max", "position")
+    position = ((F.col("_row") - 1) * len(bands.labels) + F.col("band_index") + 1).alias("position")
+    return with_max.select("location", "dept", "band", "band_index", "value", "slice_max", position)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tempbands.functions import ALL, dept_order_keys
+from tempbands.session import durable
 
 
 def location_order_keys(c="location") -> list[Column]:
@@ -41,14 +42,14 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     """
     order = list(order)
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_pos_part", F.spark_partition_id()).withColumn(
-        "_pos_id", F.monotonically_increasing_id()
+    # Stored once: counting and numbering must see the same partitions, and a
+    # second range shuffle would draw other boundaries.
+    tagged = durable(
+        ranged.withColumn("_pos_part", F.spark_partition_id()).withColumn("_pos_id", F.monotonically_increasing_id())
     )
     # monotonically_increasing_id keeps the partition number in the upper 31
     # bits and the row number within the partition in the lower 33 bits.
-    tagged = tagged.withColumn(
-        "_pos_row", F.col("_pos_id") - F.shiftleft(F.col("_pos_part").cast("long"), 33)
-    )
+    row = F.col("_pos_id") - F.shiftleft(F.col("_pos_part").cast("long"), 33)
     counts = tagged.groupBy("_pos_part").agg(F.count(F.lit(1)).alias("_pos_n"))
     preceding = Window.orderBy("_pos_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
@@ -56,6 +57,4 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     )
     # One row per partition: a size bounded by the partition count, not the data.
     numbered = tagged.join(F.broadcast(offsets), "_pos_part")
-    return numbered.select(
-        *df.columns, (F.col("_pos_offset") + F.col("_pos_row") + 1).alias(name)
-    ).sortWithinPartitions(name)
+    return numbered.select(*df.columns, (F.col("_pos_offset") + row + 1).alias(name)).sortWithinPartitions(name)

@@ -32,7 +32,7 @@ def location_days_cte(
     return f"""
 location_days AS (
   SELECT {station_location} AS location, r.date AS date,
-         count(*) AS readings, favg(r.obs_value) AS mean_k
+         count(*) AS readings, round(favg(r.obs_value), 10) AS mean_k
   FROM {readings_table} r JOIN stations st ON r.station_id = st.station_id
   WHERE st.state IS NOT NULL AND st.name IS NOT NULL AND ({readings_filter})
   GROUP BY 1, 2

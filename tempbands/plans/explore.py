@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tempbands.functions import DEFAULT_BANDS
+from tempbands.functions import ALL, DEFAULT_BANDS
 from tempbands.operators import explore
 from tempbands.plans.common_sql import band_report_sql
 from tempbands.plans.report import band_report
@@ -24,6 +24,11 @@ def dept_order_sql(c: str) -> str:
     )
 
 
+def _report_of(spark: SparkSession, data_dir: str, location: str | None) -> DataFrame:
+    """The report, built for one location alone if one is chosen."""
+    return band_report(spark, data_dir, location=None if location == ALL else location)
+
+
 SLICE_REPORT_SQL = f"""
 WITH {_report_cte()}
 SELECT * FROM report WHERE location = '{HOT_LOCATION}' AND dept = '1'
@@ -34,7 +39,7 @@ def slice_report(
     spark: SparkSession, data_dir: str, location: str | None = HOT_LOCATION, dept: str | None = None
 ) -> DataFrame:
     """Wide report rows for one viewer selection of location and department."""
-    return explore.slice_report(band_report(spark, data_dir), location, dept)
+    return explore.slice_report(_report_of(spark, data_dir, location), location, dept)
 
 
 SORTED_REPORT_SQL = f"""
@@ -88,4 +93,4 @@ def chart_series(
     spark: SparkSession, data_dir: str, location: str | None = None, dept: str | None = None
 ) -> DataFrame:
     """Chart data: the sliced report as ordered band/value pairs with the slice maximum."""
-    return explore.chart_series(band_report(spark, data_dir), location, dept)
+    return explore.chart_series(_report_of(spark, data_dir, location), location, dept)

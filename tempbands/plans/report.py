@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempbands.functions import DEFAULT_BANDS, Bands
+from tempbands.functions import DEFAULT_BANDS, Bands, location_key
 from tempbands.operators.aggregate import (
     band_report_from_rows,
     band_stats,
@@ -41,9 +41,16 @@ def joined_sales(
     bands: Bands = DEFAULT_BANDS,
     obs_type: str | None = None,
     keep_store: bool = False,
+    location: str | None = None,
 ) -> DataFrame:
-    """Banded sales rows (joined, with a known band) from a source folder."""
+    """Banded sales rows (joined, with a known band) from a source folder.
+
+    With a ``location``, only its stores and stations enter the joins.
+    """
     src = read_sources(spark, data_dir)
+    if location is not None:
+        src["stores"] = src["stores"].where(F.col("location") == location)
+        src["stations"] = src["stations"].where(location_key("state", "name") == location)
     return banded_rows(
         _sales_with_temperature(
             src["daily_sales"],
@@ -60,13 +67,15 @@ def joined_sales(
 BAND_REPORT_SQL = band_report_sql()
 
 
-def band_report(spark: SparkSession, data_dir: str, bands: Bands = DEFAULT_BANDS) -> DataFrame:
-    """Mean daily sales per temperature band for each location and department.
+def band_report(
+    spark: SparkSession, data_dir: str, bands: Bands = DEFAULT_BANDS, location: str | None = None
+) -> DataFrame:
+    """Mean daily sales per temperature band for each location (or the one given) and department.
 
     Adds a row per location with department ``ALL`` over all of its rows.
     Band columns hold the mean of non-NULL sales in the band, NULL when empty.
     """
-    return band_report_from_rows(joined_sales(spark, data_dir, bands), bands)
+    return band_report_from_rows(joined_sales(spark, data_dir, bands, location=location), bands)
 
 
 BAND_REPORT_BY_OBS_TYPE_SQL = band_report_sql(readings_filter="r.obs_type = 'TMAX'")
@@ -215,7 +224,7 @@ def located_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DAILY_LOCATION_TEMPERATURE_SQL = f"""
 WITH d AS (
-  SELECT st.state, st.name, r.date, count(*) AS readings, favg(r.obs_value) AS mean_k
+  SELECT st.state, st.name, r.date, count(*) AS readings, round(favg(r.obs_value), 10) AS mean_k
   FROM readings r JOIN stations st ON r.station_id = st.station_id
   WHERE st.state IS NOT NULL AND st.name IS NOT NULL
   GROUP BY 1, 2, 3

@@ -49,10 +49,6 @@ def read_table(
     return spark.read.schema(_with_part(schema)).parquet(*sorted(live.values()))
 
 
-def committed_ids(spark: SparkSession, table_path: str) -> set[str]:
-    return committed_batches(spark, table_path)
-
-
 def merge_latest(
     spark: SparkSession,
     table_path: str,
@@ -69,8 +65,8 @@ def merge_latest(
     ``merge_ids`` names the batches this merge covers; they commit together.
     """
     merge_ids = list(merge_ids)
-    done = committed_ids(spark, table_path)
-    if all(m in done for m in merge_ids):
+    done = committed_batches(spark, table_path, merge_ids)
+    if done.issuperset(merge_ids):
         return False
     columns = [c for c in batch.columns if c != PART]
     incoming = batch.select(*columns).withColumn(PART, partition.cast("string"))

@@ -28,6 +28,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> str:
     """Folder holding sf0.001, sf0.01 and sf0.1 (and the odd-rows sample)."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=4)
     return os.environ["TEST_DATA_DIR"]
 
 
