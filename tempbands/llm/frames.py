@@ -4,22 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tempbands.session import checkpoint_root
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``<data_dir>/<name>.parquet``, from any store Spark reads."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-
-
-def durable(df: DataFrame) -> DataFrame:
-    """Store ``df`` in the cluster's shared checkpoint folder and read it from there.
-
-    Later steps then see fixed rows, also after an executor is lost, and the
-    work above is not repeated.
-    """
-    context = df.sparkSession.sparkContext
-    root = checkpoint_root(df.sparkSession)
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(root)
-    return df.checkpoint()
