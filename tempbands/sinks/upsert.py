@@ -14,6 +14,10 @@ them live (see ``commit_log``).  Nothing is overwritten or deleted, so:
 * a batch id already committed is skipped, and the latest-row rule is itself
   idempotent, so a repeated batch changes nothing.
 
+Where many small batches arrive, ``append_batches`` is cheaper: every batch becomes
+a part of its own, ``read_latest`` picks the latest row per key over all parts, and
+``compact`` folds the parts into one from time to time.
+
 Superseded folders stay on storage until an operator removes them.
 """
 
@@ -24,10 +28,12 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tempbands.operators.dedup import latest_rows
-from tempbands.sinks.commit_log import append_commit, committed_batches, live_parts, next_seq
+from tempbands.sinks.commit_log import append_commit, append_commits, committed_batches, live_parts, next_seq
+from tempbands.sinks.files import write_partitioned
 
 PART = "_part"
 DATA_DIR = "data"
@@ -84,3 +90,49 @@ def merge_latest(
     parts = {p: os.path.join(folder, f"{PART}={p}") for p in touched}
     append_commit(spark, table_path, next_seq(spark, table_path), merge_ids, parts)
     return True
+
+
+def append_batches(
+    spark: SparkSession,
+    table_path: str,
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    batch: Column,
+    batch_ids: Sequence[str],
+) -> list[str]:
+    """Add batches to a table read with ``read_latest``; returns the ids added.
+
+    ``batch`` computes each row's batch id.  Batches already committed are left
+    out.  The others are written in one pass, each as its own part with one row per
+    key, and get one commit each, in the order of ``batch_ids``.
+    """
+    done = committed_batches(spark, table_path, batch_ids)
+    pending = [b for b in batch_ids if b not in done]
+    if not pending:
+        return []
+    named = rows.withColumn(PART, batch.cast("string")).where(F.col(PART).isin(pending))
+    folder = os.path.join(table_path, DATA_DIR, f"{pending[-1]}-{uuid.uuid4().hex[:8]}")
+    _, paths = write_partitioned(latest_rows(named, [*keys, PART], order), PART, folder)
+    commits = {b: {b: paths[b]} if b in paths else {} for b in pending}
+    append_commits(spark, table_path, next_seq(spark, table_path), commits)
+    return pending
+
+
+def read_latest(
+    spark: SparkSession, table_path: str, schema: T.StructType, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame | None:
+    """The latest row per key over all parts of the table, or None."""
+    rows = read_table(spark, table_path, schema)
+    return None if rows is None else latest_rows(rows.drop(PART), keys, order)
+
+
+def compact(spark: SparkSession, table_path: str, schema: T.StructType, keys: Sequence[str], order: Sequence[str]) -> None:
+    """Replace all parts of a table read with ``read_latest`` by one part that holds its latest rows."""
+    parts = live_parts(spark, table_path)
+    if len(parts) < 2:
+        return
+    folder = os.path.join(table_path, DATA_DIR, f"compacted-{uuid.uuid4().hex[:8]}")
+    read_latest(spark, table_path, schema, keys, order).write.mode("errorifexists").parquet(folder)
+    merged = {**dict.fromkeys(parts, ""), "compacted": folder}
+    append_commit(spark, table_path, next_seq(spark, table_path), [os.path.basename(folder)], merged)

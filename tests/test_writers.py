@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -9,9 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tempbands.operators.aggregate import band_report_from_rows
+from tempbands.operators.diagnostics import utc_day
 from tempbands.operators.enrich import banded_rows, sales_with_temperature
 from tempbands.plans import incremental, io, upserts
 from tempbands.plans.incremental import BandReportState
+from tempbands.sinks.commit_log import live_parts, read_log
 from tempbands.sinks.publish import publish_table
 from tempbands.sinks.upsert import PART, read_table
 from tempbands.sources.report_csv import read_report, read_report_long, write_report
@@ -70,11 +73,23 @@ def test_readings_upsert_tie_breaks_nan_above_numbers_and_null_lowest(spark, scr
         ("S1", "", "TMAX", 1.0, ts("2020-01-03", 6)),
         ("S1", "", "TMAX", 2.0, ts("2020-01-04", 6)),
     ]
-    batch = spark.createDataFrame(rows, READINGS)
-    upserts.merge_readings(spark, path, batch, ["2020-01-02", "2020-01-03", "2020-01-04"])
-    got = {(r.date): r.obs_value for r in read_table(spark, path, READINGS).collect()}
-    assert got[""] == 2.0 and got["20200102"] == 275.0
-    assert got["20200101"] != got["20200101"]
+    readings = spark.createDataFrame(rows, READINGS)
+    days = upserts.load_days(readings)
+    assert upserts.merge_readings(spark, path, readings, days[:1]) == ["2020-01-02"]
+    assert upserts.merged_readings(spark, path).count() == 1
+    # A stopped run goes on with the first day it has not merged, and repeats change nothing.
+    assert upserts.merge_readings(spark, path, readings, days) == ["2020-01-03", "2020-01-04"]
+    assert upserts.merge_readings(spark, path, readings, days) == []
+    for compacted in (False, True):
+        if compacted:
+            upserts.compact_readings(spark, path)
+        assert len(live_parts(spark, path)) == (1 if compacted else 3)
+        got = {r.date: r.obs_value for r in upserts.merged_readings(spark, path).collect()}
+        assert len(got) == 3 and got[""] == 2.0 and got["20200102"] == 275.0
+        assert got["20200101"] != got["20200101"]
+    assert upserts.merge_readings(spark, path, readings, days) == []
+    log = read_log(spark, path).where("part = '' and batch_id like '2020%'")
+    assert [r.batch_id for r in log.orderBy("seq").collect()] == [d.isoformat() for d in days]
 
 
 def test_upsert_restart_after_uncommitted_write_gives_same_table(spark, scratch, small_dir):
@@ -102,15 +117,35 @@ def test_incremental_state_moves_sales_when_a_late_reading_arrives(spark, scratc
     assert sorted_rows(state.report()) == sorted_rows(expected.select(*state.report().columns))
 
 
+def test_report_after_every_load_day_equals_the_report_over_rows_loaded_so_far(spark, scratch):
+    t = hand_tables(spark)
+    late = [("S2", "20200101", "TMAX", 330.0, ts("2020-02-01", 6)), ("S3", "20200102", "TAVG", None, ts("2020-01-04", 6))]
+    t["readings"] = t["readings"].unionByName(spark.createDataFrame(late, READINGS))
+    folder, root = write_folder(t, os.path.join(scratch, "src")), os.path.join(scratch, "state")
+    days = sorted({*upserts.load_days(t["daily_sales"]), *upserts.load_days(t["readings"])})
+    assert len(days) == 4
+    incremental.incremental_report_refresh(spark, folder, root=root, until=days[1])  # stopped here
+    last = incremental.incremental_report_refresh(spark, folder, root=root)
+    state = BandReportState(spark, root, t["stores"], t["stations"])
+    for day in days:
+        so_far = {n: t[n].where(utc_day("loaded_at") <= day) for n in ("daily_sales", "readings")}
+        expected = band_report_from_rows(
+            banded_rows(sales_with_temperature(so_far["daily_sales"], t["stores"], t["stations"], so_far["readings"]))
+        )
+        assert sorted_rows(state.report(after=day.isoformat())) == sorted_rows(expected.select(*last.columns)), day
+    assert sorted_rows(last) == sorted_rows(expected.select(*last.columns))
+    log = read_log(spark, root).where("part = ''").orderBy("seq").collect()
+    assert [r.batch_id for r in log] == [d.isoformat() for d in days] and len({r.seq for r in log}) == 4
+
+
 def test_incremental_refresh_resumes_and_equals_full_report(spark, scratch, small_dir):
     from tempbands.plans.report import band_report
 
     root = os.path.join(scratch, "state")
-    first = incremental.incremental_report_refresh(spark, small_dir, root=root, days_per_refresh=400)
-    assert first is not None
-    again = incremental.incremental_report_refresh(spark, small_dir, root=root, days_per_refresh=400)
+    half = incremental.incremental_report_refresh(spark, small_dir, root=root, until=dt.date(2015, 3, 1))
+    again = incremental.incremental_report_refresh(spark, small_dir, root=root)
     full = band_report(spark, small_dir)
-    assert sorted_rows(again) == sorted_rows(full.select(*again.columns))
+    assert sorted_rows(half) != sorted_rows(again) == sorted_rows(full.select(*again.columns))
 
 
 def test_streaming_ingest_restarts_without_duplicates(spark, scratch):
