@@ -75,11 +75,9 @@ def check_schema(df: DataFrame, declared: T.StructType, table: str) -> DataFrame
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """Location of a source table: ``<dir>/<name>.parquet`` or ``<dir>/<name>``."""
-    candidate = os.path.join(data_dir, f"{name}.parquet")
-    if "://" in data_dir or os.path.exists(candidate):
-        return candidate
-    return os.path.join(data_dir, name)
+    """Location of a source table: the local folder ``<dir>/<name>`` if there is one, else ``<dir>/<name>.parquet``."""
+    folder = os.path.join(data_dir, name)
+    return folder if "://" not in data_dir and os.path.isdir(folder) else f"{folder}.parquet"
 
 
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -106,13 +104,15 @@ def stream_path(data_dir: str, name: str) -> str:
     return path
 
 
-def read_source_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """A source table as a file stream with its declared schema."""
-    return (
-        spark.readStream.schema(SOURCE_SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(stream_path(data_dir, name))
-    )
+def read_source_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = 1) -> DataFrame:
+    """A source table as a file stream with its declared schema.
+
+    Without ``files_per_trigger`` a micro-batch takes all files that have arrived.
+    """
+    stream = spark.readStream.schema(SOURCE_SCHEMAS[name])
+    if files_per_trigger:
+        stream = stream.option("maxFilesPerTrigger", files_per_trigger)
+    return stream.parquet(stream_path(data_dir, name))
 
 
 def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tempbands.plans.incremental import BandReportState
 from tempbands.plans.report import BAND_REPORT_SQL
 from tempbands.session import work_path
+from tempbands.sources.replay import replay
 from tempbands.sources.tables import DAILY_SALES, READINGS, read_source, read_source_stream
 
 
@@ -43,7 +44,7 @@ def fold_into(state: BandReportState):
             state.apply(
                 rows.where(F.col("kind") == "sale").select("sale.*"),
                 rows.where(F.col("kind") == "reading").select("reading.*"),
-                [f"epoch-{epoch}"],
+                [f"epoch-{epoch:012d}"],  # ids sort in the order of the batches
             )
         finally:
             rows.unpersist()
@@ -51,20 +52,34 @@ def fold_into(state: BandReportState):
     return fold
 
 
-def streaming_band_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the streams to their current end and return the maintained report."""
-    out_dir = out_dir or work_path(spark, "band_report_stream")
-    state = BandReportState(
-        spark, os.path.join(out_dir, "state"), read_source(spark, data_dir, "stores"), read_source(spark, data_dir, "stations")
-    )
-    stream = tagged_stream(
-        read_source_stream(spark, data_dir, "daily_sales"), read_source_stream(spark, data_dir, "readings")
-    )
+def advance_report(state: BandReportState, landing: str, checkpoint: str) -> None:
+    """Fold the sales and readings that arrived in ``landing`` since the last call into the report.
+
+    All progress is kept under ``checkpoint`` and in the state, so a stopped call is
+    simply repeated.
+    """
+    sales = read_source_stream(state.spark, landing, "daily_sales", files_per_trigger=None)
+    readings = read_source_stream(state.spark, landing, "readings", files_per_trigger=None)
     query = (
-        stream.writeStream.foreachBatch(fold_into(state))
-        .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
+        tagged_stream(sales, readings)
+        .writeStream.foreachBatch(fold_into(state))
+        .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+
+
+def streaming_band_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream both fact tables in load order, in several micro-batches, and return the maintained report.
+
+    ``out_dir`` must be new.
+    """
+    out_dir = out_dir or work_path(spark, "band_report_stream")
+    state = BandReportState(
+        spark, os.path.join(out_dir, "state"), read_source(spark, data_dir, "stores"), read_source(spark, data_dir, "stations")
+    )
+    facts = {name: read_source(spark, data_dir, name) for name in ("daily_sales", "readings")}
+    checkpoint = os.path.join(out_dir, "_checkpoint")
+    replay(facts, os.path.join(out_dir, "landing"), lambda landing: advance_report(state, landing, checkpoint))
     return state.report()

@@ -20,6 +20,7 @@ from tempbands.functions.means import mean_from_state, mean_state
 from tempbands.plans.report import DAILY_LOCATION_TEMPERATURE_SQL
 from tempbands.session import work_path
 from tempbands.sinks.upsert import PART, merge_latest, read_table
+from tempbands.sources.replay import replay
 from tempbands.sources.tables import read_source, read_source_stream
 
 KEY = ("state", "name", "date")
@@ -62,12 +63,10 @@ def temperature_from_state(state: DataFrame, bands: Bands = DEFAULT_BANDS) -> Da
     )
 
 
-def streaming_daily_temperature(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Maintain daily mean temperature per location from readings read as a stream."""
-    out_dir = out_dir or work_path(spark, "daily_temperature_stream")
+def advance_temperature(spark: SparkSession, landing: str, stations: DataFrame, out_dir: str) -> DataFrame:
+    """Take in the readings that arrived in ``landing`` since the last call; returns the table so far."""
     table = os.path.join(out_dir, "daily_temperature_state")
-    stations = read_source(spark, data_dir, "stations")
-    aggregated = daily_state_stream(read_source_stream(spark, data_dir, "readings"), stations)
+    aggregated = daily_state_stream(read_source_stream(spark, landing, "readings", files_per_trigger=None), stations)
     query = (
         aggregated.writeStream.outputMode("update")
         .foreachBatch(upsert_updates(table))
@@ -77,5 +76,18 @@ def streaming_daily_temperature(spark: SparkSession, data_dir: str, out_dir: str
     )
     query.awaitTermination()
     schema = T.StructType([*aggregated.schema.fields, T.StructField("_epoch", T.LongType())])
-    state = read_table(spark, table, schema).drop(PART, "_epoch")
-    return temperature_from_state(state)
+    state = read_table(spark, table, schema)
+    state = spark.createDataFrame([], schema) if state is None else state.drop(PART)
+    return temperature_from_state(state.drop("_epoch"))
+
+
+def streaming_daily_temperature(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the readings in load order, in several micro-batches; returns daily mean temperature per location.
+
+    ``out_dir`` must be new.
+    """
+    out_dir = out_dir or work_path(spark, "daily_temperature_stream")
+    stations, landing = read_source(spark, data_dir, "stations"), os.path.join(out_dir, "landing")
+    advance = lambda folder: advance_temperature(spark, folder, stations, out_dir)
+    replay({"readings": read_source(spark, data_dir, "readings")}, landing, advance)
+    return advance(landing)

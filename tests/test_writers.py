@@ -17,6 +17,7 @@ from tempbands.plans.incremental import BandReportState
 from tempbands.sinks.commit_log import live_parts, read_log
 from tempbands.sinks.publish import publish_table
 from tempbands.sinks.upsert import PART, read_table
+from tempbands.sources.replay import ARRIVALS
 from tempbands.sources.report_csv import read_report, read_report_long, write_report
 from tempbands.sources.tables import DAILY_SALES, READINGS
 from tempbands.streaming import band_report as streaming_report
@@ -175,12 +176,30 @@ def test_streaming_ingest_restarts_without_duplicates(spark, scratch):
     assert {r.reason for r in quarantined.collect()} == {"unknown_store"}
 
 
-def test_streaming_band_report_equals_batch(spark, scratch):
-    folder = write_folder(hand_tables(spark), os.path.join(scratch, "src"))
-    streamed = streaming_report.streaming_band_report(spark, folder, os.path.join(scratch, "stream"))
+def test_streaming_band_report_takes_late_readings_over_restarts(spark, scratch):
+    t = hand_tables(spark)
+    late = spark.createDataFrame([("S2", "20200101", "TMAX", 330.0, ts("2020-02-01", 6))], READINGS)
+    t["readings"] = t["readings"].unionByName(late)
+    folder = write_folder(t, os.path.join(scratch, "src"))
+    out = os.path.join(scratch, "stream")
+    streamed = streaming_report.streaming_band_report(spark, folder, out)
     from tempbands.plans.report import band_report
 
-    assert sorted_rows(streamed) == sorted_rows(band_report(spark, folder).select(*streamed.columns))
+    expected = sorted_rows(band_report(spark, folder).select(*streamed.columns))
+    assert sorted_rows(streamed) == expected
+    # Each arrival was a micro-batch of its own, in load order; the late reading came with the last.
+    state = BandReportState(spark, os.path.join(out, "state"), t["stores"], t["stations"])
+    log = read_log(spark, state.root).where("part = ''").orderBy("seq").collect()
+    assert [r.batch_id for r in log] == [f"epoch-{n:012d}" for n in range(ARRIVALS)]
+    assert sorted_rows(state.report(after=log[0].batch_id)) != expected == sorted_rows(state.report(after=log[-1].batch_id))
+    # Restarted: nothing counts twice, and new rows move sales counted before.
+    landing, checkpoint = os.path.join(out, "landing"), os.path.join(out, "_checkpoint")
+    streaming_report.advance_report(state, landing, checkpoint)
+    assert sorted_rows(state.report()) == expected
+    for arrivals in (landing, folder):
+        late.withColumn("obs_value", F.lit(100.0)).write.mode("append").parquet(os.path.join(arrivals, "readings.parquet"))
+    streaming_report.advance_report(state, landing, checkpoint)
+    assert sorted_rows(state.report()) == sorted_rows(band_report(spark, folder).select(*streamed.columns)) != expected
 
 
 # Keys made up for the test, with commas, quotes and outer spaces.
