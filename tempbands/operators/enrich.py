@@ -68,7 +68,8 @@ def located_readings(readings: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def _temperature_columns(mean_col: str, bands: Bands) -> list:
+def temperature_columns(mean_col: str, bands: Bands = DEFAULT_BANDS) -> list[Column]:
+    """Fahrenheit and band of a mean in kelvin, as ``temp_f`` and ``band_index``."""
     temp_f = kelvin_to_fahrenheit(F.col(mean_col))
     return [temp_f.alias("temp_f"), band_index(temp_f, bands).alias("band_index")]
 
@@ -130,12 +131,12 @@ def daily_location_temperature(
         "date",
         "readings",
         "mean_k",
-        *_temperature_columns("mean_k", bands),
+        *temperature_columns("mean_k", bands),
     )
 
 
-def store_day_temperature(stores: DataFrame, day_means: DataFrame) -> DataFrame:
-    """Each store row's location-day means: ``_store``, ``location``, ``_day``, ``mean_k``.
+def store_day_weather(stores: DataFrame, location_days: DataFrame) -> DataFrame:
+    """Each store row's location-days: ``location``, ``_store``, ``_day`` and their other columns.
 
     Only date texts that are real ``yyyyMMdd`` dates can equal a sales day
     key, so matching on the parsed DATE is the same as matching on the text.
@@ -146,13 +147,27 @@ def store_day_temperature(stores: DataFrame, day_means: DataFrame) -> DataFrame:
     month: each store is repeated for the 31 of them, and no task gets a
     location's whole output.
     """
-    days = day_means.select("location", text_to_date("date").alias("_day"), "mean_k").where(
+    weather = [c for c in location_days.columns if c not in ("location", "date")]
+    days = location_days.select("location", text_to_date("date").alias("_day"), *weather).where(
         F.col("_day").isNotNull()
     )
     days = days.withColumn("_month_day", F.dayofmonth("_day"))
     every_day = F.explode(F.sequence(F.lit(1), F.lit(31))).alias("_month_day")
     spread = stores.select(F.col("store").alias("_store"), "location", every_day)
-    return spread.join(days, ["location", "_month_day"]).select("location", "_store", "_day", "mean_k")
+    return spread.join(days, ["location", "_month_day"]).select("location", "_store", "_day", *weather)
+
+
+def sales_on_weather_days(daily_sales: DataFrame, stores: DataFrame, location_days: DataFrame) -> DataFrame:
+    """Sales rows joined to their location's day, with all columns of ``location_days`` but its date text.
+
+    Weather is first joined to the stores, so the large sales table is
+    shuffled on compact keys (store number and DATE) and carries no location
+    text through the shuffle.
+    """
+    store_days = store_day_weather(stores, location_days)
+    sales = daily_sales.select("store_id", "dept", "date", "sales")
+    on_day = (F.col("store_id") == F.col("_store")) & (F.col("date") == F.col("_day"))
+    return sales.join(store_days, on_day, "inner").drop("_store", "_day")
 
 
 def sales_with_temperature(
@@ -167,19 +182,13 @@ def sales_with_temperature(
 ) -> DataFrame:
     """Sales rows joined to their location's daily mean temperature and band.
 
-    Weather is first joined to the stores, so the large sales table is
-    shuffled on compact keys (store number and DATE) and carries no location
-    text through the shuffle.  ``location_fn``, when given, rewrites store and
-    station location texts alike before they are matched.
+    ``location_fn``, when given, rewrites store and station location texts alike
+    before they are matched.
     """
     if location_fn is not None:
         stores = stores.withColumn("location", location_fn(F.col("location")))
     means = location_day_means(readings, stations, obs_type=obs_type, location_fn=location_fn)
-    store_days = store_day_temperature(stores, means)
-    sales = daily_sales.select("store_id", "dept", "date", "sales")
-    joined = sales.join(
-        store_days, (F.col("store_id") == F.col("_store")) & (F.col("date") == F.col("_day")), "inner"
-    )
+    joined = sales_on_weather_days(daily_sales, stores, means.drop("readings"))
     columns = ["store_id"] if keep_store else []
     return joined.select(
         *columns,
@@ -188,7 +197,7 @@ def sales_with_temperature(
         date_key("date").alias("date"),
         "sales",
         "mean_k",
-        *_temperature_columns("mean_k", bands),
+        *temperature_columns("mean_k", bands),
     )
 
 

@@ -1,4 +1,4 @@
-"""The four source tables and their declared schemas."""
+"""The source tables and their declared schemas."""
 
 from __future__ import annotations
 
@@ -42,13 +42,26 @@ READINGS = T.StructType(
     ]
 )
 
+PRECIPITATION = T.StructType(
+    [
+        T.StructField("station_id", T.StringType()),
+        T.StructField("date", T.StringType()),
+        T.StructField("precip_mm", T.DoubleType()),
+        T.StructField("loaded_at", T.TimestampType()),
+    ]
+)
+
 SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "stores": STORES,
     "daily_sales": DAILY_SALES,
     "stations": STATIONS,
     "readings": READINGS,
+    "precipitation": PRECIPITATION,
 }
 
+# What the band report needs; rain is only read where it is asked for.
+REPORT_SOURCES = ("stores", "daily_sales", "stations", "readings")
+
 
 class SchemaMismatch(ValueError):
     """A source table lacks a declared column or stores it with another type."""
@@ -81,14 +94,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the four source tables from Parquet, checked against its schema."""
+    """Read a source table from Parquet, checked against its schema."""
     declared = SOURCE_SCHEMAS[name]
     return check_schema(spark.read.parquet(table_path(data_dir, name)), declared, name)
 
 
 def read_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """All four source tables, keyed by name."""
-    return {name: read_source(spark, data_dir, name) for name in SOURCE_SCHEMAS}
+    """The four tables of the band report, keyed by name."""
+    return {name: read_source(spark, data_dir, name) for name in REPORT_SOURCES}
 
 
 def stream_path(data_dir: str, name: str) -> str:

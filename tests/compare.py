@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 import pandas as pd
 
-SOURCE_TABLES = ("stores", "daily_sales", "stations", "readings")
+SOURCE_TABLES = ("stores", "daily_sales", "stations", "readings", "precipitation")
 
 
 def duck_from_folder(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -18,6 +18,8 @@ def duck_from_folder(data_dir: str) -> duckdb.DuckDBPyConnection:
     con.execute("SET TimeZone = 'UTC'")
     for name in SOURCE_TABLES:
         path = os.path.join(data_dir, f"{name}.parquet")
+        if not os.path.exists(path):
+            continue
         if os.path.isdir(path):
             path = os.path.join(path, "*.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
