@@ -126,9 +126,9 @@ def validate_sources(
     )
     out = _check_rows("stores", stores_counts, ["null_location", "repeated_key"])
 
-    sales_groups = _flag_known(
-        _repeat_counts(daily_sales, list(SALES_COLUMNS)), "store_id", stores, "store", "_known"
-    )
+    # Both groupings of sales, by whole row and by key, can use this one shuffle.
+    by_key = daily_sales.repartition("store_id", "dept", "date")
+    sales_groups = _flag_known(_repeat_counts(by_key, list(SALES_COLUMNS)), "store_id", stores, "store", "_known")
     by_sales_key = sales_groups.groupBy("store_id", "dept", "date").agg(
         F.sum(n).alias("_k"),
         F.sum(F.when(~F.col("_known"), n).otherwise(0)).alias("_unknown"),

@@ -1,9 +1,9 @@
 """Exploration and learning on top of the banded sales rows.
 
 * ``band_report_sampled``: a quick report on a random fraction of sales rows;
-* ``sales_temperature_model``: a distributed linear model of daily sales from
-  location, department, temperature (with a per-department slope) and
-  weekday, trained on earlier days and scored on later ones;
+* ``sales_temperature_model``: a distributed linear model of daily sales from the
+  usual level of the department at its location, temperature (with a
+  per-department slope) and weekday, trained on earlier days and scored on later ones;
 * ``location_weather_clusters``: k-means over each location's band profile
   (band mean over overall mean), grouping places that respond alike.
 """
@@ -17,7 +17,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Interaction, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tempbands.functions import ALL, DEFAULT_BANDS
@@ -25,9 +25,11 @@ from tempbands.operators.aggregate import band_report_from_rows, band_stats
 from tempbands.operators.analysis import band_lift
 from tempbands.operators.enrich import banded_rows, sales_with_temperature
 from tempbands.plans.report import joined_sales
+from tempbands.session import durable
 from tempbands.sources.tables import read_sources
 
 SPLIT_DAY = dt.date(2015, 7, 1)
+LEVEL_PRIOR_ROWS = 10.0  # rows that the department's overall mean counts for in a location's level
 
 
 def band_report_sampled(
@@ -61,39 +63,63 @@ def model_rows(banded: DataFrame) -> DataFrame:
     )
 
 
-def sales_model_pipeline() -> Pipeline:
-    """Location, department and weekday one-hot; temperature, its square, and a
-    per-department temperature slope; a least-squares fit with light L2."""
-    index = StringIndexer(
-        inputCols=["location", "dept", "weekday"],
-        outputCols=["location_i", "dept_i", "weekday_i"],
-        handleInvalid="keep",
+def usual_levels(train: DataFrame) -> DataFrame:
+    """Mean sales of each department at each location (``level``), drawn to its overall mean where rows are few.
+
+    The row with a NULL location is the overall mean, for locations not seen in training.
+    """
+    stats = train.groupingSets([["location", "dept"], ["dept"]], "location", "dept").agg(
+        F.sum("sales").alias("total"), F.count("sales").alias("rows")
     )
-    onehot = OneHotEncoder(
-        inputCols=["location_i", "dept_i", "weekday_i"],
-        outputCols=["location_v", "dept_v", "weekday_v"],
-        handleInvalid="keep",
+    overall = stats.where("location is null").select("dept", (F.col("total") / F.col("rows")).alias("overall"))
+    prior = F.lit(LEVEL_PRIOR_ROWS)
+    level = F.when(F.col("location").isNull(), F.col("overall")).otherwise(
+        (F.col("total") + prior * F.col("overall")) / (F.col("rows") + prior)
+    )
+    return stats.join(overall, "dept").select("location", "dept", level.alias("level"))
+
+
+def with_level(rows: DataFrame, levels: DataFrame) -> DataFrame:
+    """Add ``level`` to rows; departments not seen in training drop out."""
+    known = levels.where("location is not null")
+    overall = levels.where("location is null").select("dept", F.col("level").alias("overall"))
+    return (
+        rows.join(overall, "dept").join(known, ["location", "dept"], "left")
+        .withColumn("level", F.coalesce("level", "overall")).drop("overall")
     )
+
+
+def sales_model_pipeline() -> Pipeline:
+    """Level, department and weekday one-hot; temperature, its square, and their
+    effect per department and in proportion to the level; least squares with light L2.
+
+    Only departments and weekdays are indexed, so the model's width is fixed
+    however many locations there are."""
+    index = StringIndexer(inputCols=["dept", "weekday"], outputCols=["dept_i", "weekday_i"], handleInvalid="keep")
+    onehot = OneHotEncoder(inputCols=["dept_i", "weekday_i"], outputCols=["dept_v", "weekday_v"], handleInvalid="keep")
     temp = VectorAssembler(inputCols=["temp_f", "temp_f2"], outputCol="temp_v")
-    slope = Interaction(inputCols=["dept_v", "temp_v"], outputCol="dept_temp_v")
+    by_dept = Interaction(inputCols=["dept_v", "temp_v"], outputCol="dept_temp_v")
+    by_level = Interaction(inputCols=["level", "temp_v"], outputCol="level_temp_v")
     features = VectorAssembler(
-        inputCols=["location_v", "dept_v", "weekday_v", "temp_v", "dept_temp_v"], outputCol="features"
+        inputCols=["level", "dept_v", "weekday_v", "temp_v", "dept_temp_v", "level_temp_v"], outputCol="features"
     )
     model = LinearRegression(featuresCol="features", labelCol="sales", regParam=1e-3, maxIter=50)
-    return Pipeline(stages=[index, onehot, temp, slope, features, model])
+    return Pipeline(stages=[index, onehot, temp, by_dept, by_level, features, model])
 
 
 def sales_temperature_model(spark: SparkSession, data_dir: str, split_day: dt.date = SPLIT_DAY) -> DataFrame:
     """Train on sales days before ``split_day`` and predict the later ones.
 
-    Returns one row per held-out sales row: location, dept, day, weekday,
-    temp_f, sales and prediction.
+    Returns one row per held-out sales row of a department seen in training:
+    location, dept, day, weekday, temp_f, sales and prediction.
     """
     rows = model_rows(joined_sales(spark, data_dir)).withColumn("temp_f2", F.col("temp_f") * F.col("temp_f"))
+    rows = durable(rows)  # every fitting step reads them
     train = rows.where(F.col("day") < F.lit(split_day))
     test = rows.where(F.col("day") >= F.lit(split_day))
-    fitted = sales_model_pipeline().fit(train)
-    scored = fitted.transform(test)
+    levels = durable(usual_levels(train))
+    fitted = sales_model_pipeline().fit(with_level(train, levels))
+    scored = fitted.transform(with_level(test, levels))
     return scored.select("location", "dept", "day", "weekday", "temp_f", "sales", "prediction")
 
 
@@ -110,18 +136,17 @@ def band_profiles(report_stats: DataFrame) -> DataFrame:
 def location_weather_clusters(spark: SparkSession, data_dir: str, k: int = 3, seed: int = 11) -> DataFrame:
     """Cluster locations by their band profile with k-means.
 
-    Returns location, cluster and the profile (one lift per band).
+    Returns location, cluster and the profile (one lift per band).  With fewer than
+    ``k`` locations each is a cluster of its own.
     """
-    profiles = band_profiles(band_stats(joined_sales(spark, data_dir)))
+    profiles = durable(band_profiles(band_stats(joined_sales(spark, data_dir))))
     labels = list(DEFAULT_BANDS.labels)
     vectors = VectorAssembler(inputCols=labels, outputCol="features").transform(profiles)
-    # The number of locations bounds k; counting them is one small aggregate.
-    n = vectors.count()
-    if n < 2:
-        clustered = vectors.withColumn("cluster", F.lit(0))
-    else:
-        model = KMeans(k=min(k, n), seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
+    if vectors.count() > k:
+        model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
         clustered = model.transform(vectors)
+    else:  # at most k rows
+        clustered = vectors.withColumn("cluster", F.row_number().over(Window.orderBy("location")) - 1)
     return clustered.select(
         "location", F.col("cluster").cast("int").alias("cluster"), vector_to_array("features").alias("profile")
     )
