@@ -17,15 +17,15 @@ from tempbands.llm.credentials import redacted
 from tempbands.llm.decontaminate import leaked_passages
 from tempbands.llm.frames import read_table
 from tempbands.llm.packing import pack_documents
-from tempbands.llm.queries import TOXIC_FROM, toxicity
+from tempbands.llm.queries import not_toxic
 from tempbands.llm.simhash import drop_near_duplicates
 from tempbands.llm.tokens import tokenizer_ranks
 from tempbands.session import checkpoint_root
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that are not toxic."""
-    return docs.where(toxicity(docs, read_table(spark, data_dir, "labels")) < TOXIC_FROM)
+    """Documents that are not toxic; all of them if no label can be used."""
+    return not_toxic(docs, read_table(spark, data_dir, "labels"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from tempbands.llm.simhash import near_duplicate_groups
 from tempbands.llm.token_matrices import token_matrices
 from tempbands.llm.tokens import tokenizer_ranks
 from tempbands.llm.topk import exact_top_k, integer_vector
-from tempbands.llm.toxicity import toxicity_scores
+from tempbands.llm.toxicity import learned_scores, toxicity_scores
 from tempbands.llm.url_templates import Rule, filter_urls
 
 TOXIC_FROM = 0.3
@@ -81,6 +81,12 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> Column:
     return toxicity_scores(docs, labels.where(~held_out(F.col("doc_id"))))
 
 
+def not_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that are not toxic; all of them if the labels teach nothing."""
+    scores = learned_scores(docs, labels.where(~held_out(F.col("doc_id"))))
+    return docs if scores is None else docs.where(scores < TOXIC_FROM)
+
+
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned without the held-out quarter of the labels."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")

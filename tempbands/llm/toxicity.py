@@ -209,20 +209,25 @@ def learn_features(texts: list[tuple[str, int]], options: ToxicityOptions) -> tu
 
 
 def toxicity_scores(docs: DataFrame, labelled: DataFrame, options: ToxicityOptions = ToxicityOptions()) -> Column:
-    """Column with the toxicity (0 to 1) of ``docs.text``.
+    """Column with the toxicity (0 to 1) of ``docs.text``, see ``learned_scores``; 0.5 if nothing could be learned."""
+    scores = learned_scores(docs, labelled, options)
+    return F.lit(0.5) if scores is None else scores
+
+
+def learned_scores(docs: DataFrame, labelled: DataFrame, options: ToxicityOptions = ToxicityOptions()) -> Column | None:
+    """Column with the toxicity (0 to 1) of ``docs.text``, or None if no label belongs to a document.
 
     ``labelled(doc_id, toxic)`` names the documents to learn from; about
     ``max_training_rows`` of them at most, chosen by their ids' hash, are used.  The
     language model is counted over all of ``docs``.  Scores use the text alone.
 
     Null and empty texts get the share of toxic texts among those without a telling
-    word.  Null labels, and labels of no document, are ignored; without any label
-    every score is 0.5.
+    word.  Null labels, and labels of no document, are ignored.
     """
     labelled = labelled.where("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     rows = labelled.count()
     if not rows:
-        return F.lit(0.5)
+        return None
     steps = 1_000_000
     kept = min(steps, options.max_training_rows * steps // rows)
     sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) < kept)
@@ -236,6 +241,8 @@ def toxicity_scores(docs: DataFrame, labelled: DataFrame, options: ToxicityOptio
 
     training = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")  # max_training_rows rows
     found = training.select(evidence("text").alias("e"), "toxic", "doc_id").select("e.words", "toxic", "e.marks", "doc_id").toPandas()
+    if found.empty:
+        return None
     found = found.sort_values("doc_id")
     weights, rest = learn_features(one_of_each(list(zip(found["words"], found["toxic"], found["marks"], strict=True))), options)
     misses = {f: math.log1p(-w) for f, w in weights.items()}
