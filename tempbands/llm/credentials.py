@@ -79,17 +79,21 @@ def weak_spans(text: str, strong: list[Span]) -> list[Span]:
 def linked_spans(strong: list[Span], weak: list[Span], scope: int = SCOPE) -> list[Span]:
     """The weak parts that have a complementary part within ``scope`` characters.
 
-    An interval join that only asks whether a partner exists, so it stays linear
-    (but for sorting) however many parts lie close together.
+    The gap between the two intervals counts, however long they are.  An interval
+    join that only asks whether a partner exists, so it stays linear (but for
+    sorting) however many parts lie close together.
     """
     starts: dict[str, list[int]] = {kind: [] for kind in KINDS}
-    for start, _, kind in sorted(strong + weak):
+    ends: dict[str, list[int]] = {kind: [] for kind in KINDS}  # furthest end up to here
+    for start, end, kind in sorted(strong + weak):
         starts[kind].append(start)
-    return [
-        (start, end, kind)
-        for start, end, kind in weak
-        if any(bisect_right(starts[k], end + scope) > bisect_left(starts[k], start - scope) for k in COMPLEMENTS[kind])
-    ]
+        ends[kind].append(max(end, ends[kind][-1]) if ends[kind] else end)
+
+    def near(start: int, end: int, kind: str) -> bool:
+        at = bisect_right(starts[kind], end + scope)
+        return at > 0 and ends[kind][at - 1] >= start - scope
+
+    return [(start, end, kind) for start, end, kind in weak if any(near(start, end, k) for k in COMPLEMENTS[kind])]
 
 
 def find_secrets(text: str | None, scope: int = SCOPE) -> list[Span]:
