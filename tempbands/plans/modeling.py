@@ -66,9 +66,10 @@ def model_rows(banded: DataFrame) -> DataFrame:
 def usual_levels(train: DataFrame) -> DataFrame:
     """Mean sales of each department at each location (``level``), drawn to its overall mean where rows are few.
 
-    The row with a NULL location is the overall mean, for locations not seen in training.
+    Rows with a NULL location are the departments' overall means, for locations not
+    seen in training; the one with a NULL department too is the mean of all rows.
     """
-    stats = train.groupingSets([["location", "dept"], ["dept"]], "location", "dept").agg(
+    stats = train.groupingSets([["location", "dept"], ["dept"], []], "location", "dept").agg(
         F.sum("sales").alias("total"), F.count("sales").alias("rows")
     )
     overall = stats.where("location is null").select("dept", (F.col("total") / F.col("rows")).alias("overall"))
@@ -76,16 +77,19 @@ def usual_levels(train: DataFrame) -> DataFrame:
     level = F.when(F.col("location").isNull(), F.col("overall")).otherwise(
         (F.col("total") + prior * F.col("overall")) / (F.col("rows") + prior)
     )
-    return stats.join(overall, "dept").select("location", "dept", level.alias("level"))
+    return stats.join(overall.withColumnRenamed("dept", "of_dept"), F.col("dept").eqNullSafe(F.col("of_dept"))).select(
+        "location", "dept", level.alias("level")
+    )
 
 
 def with_level(rows: DataFrame, levels: DataFrame) -> DataFrame:
-    """Add ``level`` to rows; departments not seen in training drop out."""
+    """Add ``level`` to rows; departments not seen in training get the mean of all training rows."""
     known = levels.where("location is not null")
-    overall = levels.where("location is null").select("dept", F.col("level").alias("overall"))
+    overall = levels.where("location is null and dept is not null").select("dept", F.col("level").alias("overall"))
+    general = levels.where("location is null and dept is null").select(F.col("level").alias("general"))  # one row
     return (
-        rows.join(overall, "dept").join(known, ["location", "dept"], "left")
-        .withColumn("level", F.coalesce("level", "overall")).drop("overall")
+        rows.join(overall, "dept", "left").join(known, ["location", "dept"], "left").crossJoin(F.broadcast(general))
+        .withColumn("level", F.coalesce("level", "overall", "general")).drop("overall", "general")
     )
 
 
@@ -110,7 +114,7 @@ def sales_model_pipeline() -> Pipeline:
 def sales_temperature_model(spark: SparkSession, data_dir: str, split_day: dt.date = SPLIT_DAY) -> DataFrame:
     """Train on sales days before ``split_day`` and predict the later ones.
 
-    Returns one row per held-out sales row of a department seen in training:
+    Returns one row per held-out sales row, also of departments not seen in training:
     location, dept, day, weekday, temp_f, sales and prediction.
     """
     rows = model_rows(joined_sales(spark, data_dir)).withColumn("temp_f2", F.col("temp_f") * F.col("temp_f"))

@@ -34,6 +34,15 @@ def test_model_beats_the_training_mean_on_later_days(spark, small_dir):
     assert math.sqrt(errors.model) < 0.8 * math.sqrt(errors.baseline)
 
 
+def test_departments_that_start_late_are_predicted(spark, small_dir, monkeypatch):
+    joined = modeling.joined_sales(spark, small_dir)
+    late = joined.where(F.col("date") >= "20150701").limit(50).withColumn("dept", F.lit("made-up late department"))
+    monkeypatch.setattr(modeling, "joined_sales", lambda *_: joined.unionByName(late))
+    scored = modeling.sales_temperature_model(spark, small_dir).where(F.col("dept") == "made-up late department")
+    found = scored.agg(F.count("*"), F.count("prediction")).first()
+    assert tuple(found) == (late.where("sales is not null").count(),) * 2 and found[0] > 0
+
+
 def test_clusters_cover_each_location_once_and_repeat(spark, data_root):
     import os
 
