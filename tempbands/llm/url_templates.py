@@ -4,8 +4,10 @@ Pages that no rule covers are judged by what the rules say about pages of the
 same kind.  Per host, paths are folded into templates level by level: a segment
 that holds a good share of its branch stays as it is, all others become ``*``.
 Templates that differ in one segment only, and whose blocked shares do not
-differ beyond chance, pool their evidence.  A template is rejected when its
-smoothed share of blocked pages is high.
+differ beyond chance, pool their evidence.  Templates without any ruled page are
+judged by the other templates of their family and host, each of which counts once,
+however many pages it has: one blocked folder says little about its neighbours.  A
+template is rejected when its smoothed share of blocked pages is high.
 """
 
 from __future__ import annotations
@@ -43,7 +45,7 @@ class TemplateOptions:
     literal_rows: int = 3
     prior_weight: float = 5.0  # pages that the host's blocked share stands for
     similar_z: float = 2.0  # standard errors within which branches are alike
-    least_labelled: int = 5
+    least_labelled: int = 5  # pages of the template, or else other templates of the host
     reject_at: float = 0.8
 
 
@@ -106,19 +108,30 @@ def _judged_templates(pages: DataFrame, options: TemplateOptions) -> DataFrame:
     own = pages.groupBy("host", "template").agg(labelled, blocked)
     # Branches that differ in their first segment only share a family.
     own = own.withColumn("family", F.regexp_replace("template", "^/[^/]*", "/*"))
-    hosts = own.groupBy("host").agg(F.sum("labelled").alias("host_labelled"), F.sum("blocked").alias("host_blocked"))
-    families = own.groupBy("host", "family").agg(F.sum("labelled").alias("fam_labelled"), F.sum("blocked").alias("fam_blocked"))
+    own = own.withColumn("share", F.try_divide("blocked", "labelled"))  # null without ruled pages
+    hosts = own.groupBy("host").agg(
+        F.sum("labelled").alias("host_labelled"), F.sum("blocked").alias("host_blocked"),
+        F.count("share").alias("host_templates"), F.avg("share").alias("host_share"),
+    )
+    families = own.groupBy("host", "family").agg(
+        F.sum("labelled").alias("fam_labelled"), F.sum("blocked").alias("fam_blocked"),
+        F.count("share").alias("fam_templates"), F.coalesce(F.sum("share"), F.lit(0.0)).alias("fam_shares"),
+    )
     rate = F.try_divide("fam_blocked", "fam_labelled")
     error = F.sqrt(F.try_divide(rate * (1 - rate), F.col("labelled")))
-    alike = F.coalesce(F.abs(F.try_divide("blocked", "labelled") - rate) <= options.similar_z * error, F.lit(False))
+    alike = F.coalesce(F.abs(F.col("share") - rate) <= options.similar_z * error, F.lit(False))
     host_rate = F.coalesce(F.try_divide("host_blocked", "host_labelled"), F.lit(0.0))
+    prior = F.lit(options.prior_weight)
+    by_pages = (F.col("blocked") + prior * host_rate) / (F.col("labelled") + prior)
+    by_others = (F.col("fam_shares") + prior * F.coalesce("host_share", F.lit(0.0))) / (F.col("fam_templates") + prior)
+    evidence = F.when(F.col("share").isNull(), F.col("host_templates")).otherwise(F.col("labelled"))
     return (
         own.join(families, ["host", "family"])
         .join(hosts, "host")
         .withColumn("labelled", F.when(alike, F.col("fam_labelled")).otherwise(F.col("labelled")))
         .withColumn("blocked", F.when(alike, F.col("fam_blocked")).otherwise(F.col("blocked")))
-        .withColumn("blocked_share", (F.col("blocked") + options.prior_weight * host_rate) / (F.col("labelled") + options.prior_weight))
-        .withColumn("rejected", (F.col("labelled") >= options.least_labelled) & (F.col("blocked_share") >= options.reject_at))
+        .withColumn("blocked_share", F.when(F.col("share").isNull(), by_others).otherwise(by_pages))
+        .withColumn("rejected", (evidence >= options.least_labelled) & (F.col("blocked_share") >= options.reject_at))
         .select("host", "template", "blocked_share", "rejected")
     )
 
