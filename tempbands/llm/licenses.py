@@ -4,7 +4,8 @@ The wording of common licenses is indexed by word, with each word's positions in
 it.  How rare the words are is counted over the whole corpus.  A text looks up the
 rarest license words it holds; where several of them keep the same distance from
 each other as in a license's wording, the wording is aligned there, and it counts
-if one of its mandatory phrases stands at the aligned place.
+if its mandatory phrase stands at the aligned place and is no part of a longer one:
+"cc by nc" does not count as "cc by".
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import product
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -20,6 +22,31 @@ from pyspark.sql import functions as F
 
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
+# How the terms of Creative Commons licenses are spelled.
+CC_TERMS = {
+    "nc": ("noncommercial", "non commercial"),
+    "sa": ("sharealike", "share alike"),
+    "nd": ("noderivatives", "no derivatives", "noderivs"),
+}
+
+
+def _creative_commons() -> Iterator[tuple[str, str, str]]:
+    """Short notices, full names and addresses of the Creative Commons licenses."""
+    yield "cc", "licensed under a creative commons license", "creative commons"
+    yield "cc0", "cc0 1 0 universal", "cc0 1 0"
+    yield "cc0", "licensed under cc0", "cc0"
+    for terms in ((), ("sa",), ("nd",), ("nc",), ("nc", "sa"), ("nc", "nd")):
+        label, short = "-".join(["cc-by", *terms]), " ".join(["by", *terms])
+        for before in ("licensed under", "licensed under a", "licensed under the"):
+            yield label, f"{before} cc {short}", f"cc {short}"
+        for version in ("1 0", "2 0", "2 5", "3 0", "4 0"):
+            yield label, f"cc {short} {version}", f"cc {short}"
+        yield label, f"creativecommons org licenses {short}", f"licenses {short}"
+        for spelled in product(*(CC_TERMS[term] for term in terms)):
+            name = " ".join(["creative commons attribution", *spelled])
+            yield label, f"licensed under a {name}", name
+
+
 # Characteristic sentences of public licenses: label, wording, mandatory phrase.
 TEMPLATES = (
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated"
@@ -33,6 +60,15 @@ TEMPLATES = (
     ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby"
      " granted", "permission to use copy modify and or distribute"),
     ("mpl", "this source code form is subject to the terms of the mozilla public license", "mozilla public license"),
+    ("lgpl", "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published"
+     " by the free software foundation", "gnu lesser general public license"),
+    ("agpl", "you can redistribute it and or modify it under the terms of the gnu affero general public license as published"
+     " by the free software foundation", "gnu affero general public license"),
+    ("epl", "this program and the accompanying materials are made available under the terms of the eclipse public license",
+     "eclipse public license"),
+    ("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
+    *((name, f"licensed under {the}{name}", name) for name in ("lgpl", "agpl", "epl") for the in ("", "the ")),
+    *_creative_commons(),
 )
 
 _KEEP = bytes(
@@ -66,6 +102,7 @@ class LicenseIndex:
             for at, word in enumerate(self.wordings[-1]):
                 self.postings[word].append((n, at))
         self.postings = dict(self.postings)
+        self.mandatory = [phrase.encode().split() for _, _, phrase in TEMPLATES]
         self.phrases = [(phrase.encode().split(), label) for phrase, label in PHRASES.items()]
 
     def named(self, words: list[bytes], last_words: dict[bytes, list[int]]) -> list[tuple[int, str]]:
@@ -81,22 +118,29 @@ class LicenseIndex:
         """Licenses whose wording the text holds, with the share of it that is there."""
         rarest = sorted(places, key=lambda w: (-self.rarity.get(w, 0.0), w))
         votes: dict[int, Counter[int]] = defaultdict(Counter)
-        for n in range(len(TEMPLATES)):
+        for n, phrase in enumerate(self.mandatory):
+            if not all(word in places for word in phrase):
+                continue
             own = [w for w in rarest if any(t == n for t, _ in self.postings[w])][: self.rare_words]
             for word in own:
                 for template, offset in self.postings[word]:
                     if template == n:
                         votes[n].update(at - offset for at in places[word])
-        found: dict[str, float] = {}
+        hits: list[tuple[int, int, str, float]] = []  # where the phrase begins and ends, label, share
         for n, starts in votes.items():
-            label, _, mandatory = TEMPLATES[n]
-            phrase, wording = mandatory.encode().split(), self.wordings[n]
+            phrase, wording = self.mandatory[n], self.wordings[n]
             phrase_at = next(i for i in range(len(wording)) if wording[i : i + len(phrase)] == phrase)
             for start, aligned in starts.items():
                 if aligned >= self.least_aligned and start + phrase_at >= 0 and words[start + phrase_at : start + phrase_at + len(phrase)] == phrase:
                     there = words[max(0, start) : start + len(wording)]
                     same = sum(a == b for a, b in zip(there, wording[max(0, -start) :], strict=False))
-                    found[label] = max(found.get(label, 0.0), same / len(wording))
+                    hits.append((start + phrase_at, start + phrase_at + len(phrase), TEMPLATES[n][0], same / len(wording)))
+        found: dict[str, float] = {}
+        longest = (0, 0)  # the phrase that reaches furthest so far
+        for begin, end, label, share in sorted(hits, key=lambda hit: (hit[0], -hit[1])):
+            if end > longest[1] or (begin, end) == longest:
+                longest = (begin, end)
+                found[label] = max(found.get(label, 0.0), share)
         return found
 
     def scan(self, text: str | None) -> tuple:
