@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempbands.llm.credentials import redacted
-from tempbands.llm.decontaminate import leaked_passages
+from tempbands.llm.decontaminate import without_leaks
 from tempbands.llm.frames import read_table
 from tempbands.llm.packing import pack_documents
 from tempbands.llm.queries import not_toxic
@@ -35,7 +35,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
-    return docs.where(F.size(leaked_passages(read_table(spark, data_dir, "benchmark"), docs["text"])) == 0)
+    return without_leaks(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

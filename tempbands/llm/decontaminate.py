@@ -11,14 +11,17 @@ by an alignment restricted to the band.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tempbands.session import checkpoint_root
+
 Q = 8
 _FILTER_BITS = 20
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -33,7 +36,7 @@ class LeakOptions:
     window: int = 64
     stride: int = 32
     edit_share: float = 0.1
-    block_characters: int = 20_000_000  # of benchmark text indexed at a time
+    block_characters: int = 4_000_000  # of benchmark text indexed at a time
 
 
 _FOLD = np.zeros(256, np.uint8)
@@ -57,6 +60,11 @@ def _grams(stream: np.ndarray) -> np.ndarray:
     return np.ndarray(len(stream) - Q + 1, "<u8", stream, strides=(1,))
 
 
+def _ranges(first: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """The numbers ``first[i]`` to ``first[i] + times[i] - 1`` for each ``i``, one after another."""
+    return np.arange(times.sum()) + np.repeat(first - np.cumsum(times) + times, times)
+
+
 def banded_edits(pattern: np.ndarray, text: np.ndarray, first: int, width: int, most: int) -> tuple[int, int] | None:
     """Best alignment of ``pattern`` within the diagonals ``first`` to ``first + width - 1`` of ``text``.
 
@@ -79,94 +87,124 @@ def banded_edits(pattern: np.ndarray, text: np.ndarray, first: int, width: int,
 
 
 class PassageIndex:
-    """Windows of benchmark passages by q-gram."""
+    """Benchmark passages by q-gram.  Each q-gram is held once; the windows over it follow from its place."""
 
     def __init__(self, items: list[tuple[int, str | None]], options: LeakOptions):
-        self.item_ids, self.windows = [], []
-        for item_id, text in items:
-            stream, _ = letters(text)
-            last = max(0, len(stream) - options.window)
-            for start in sorted({*range(0, last, options.stride), last}):
-                window = stream[start : start + options.window]
-                if len(window) >= Q:
-                    self.item_ids.append(item_id)
-                    self.windows.append(window)
-        sizes = np.array([len(w) for w in self.windows], np.int64)
+        streams = [(item_id, letters(text)[0]) for item_id, text in items]
+        streams = [(item_id, stream) for item_id, stream in streams if len(stream) >= Q]
+        self.item_ids = [item_id for item_id, _ in streams]
+        self.text = np.concatenate([*(stream for _, stream in streams), np.zeros(0, np.uint8)])  # one after another
+        lengths = np.array([len(stream) for _, stream in streams], np.int64)
+        self.ends = np.cumsum(lengths)
+        self.begins = self.ends - lengths
+        self.sizes = np.minimum(lengths, options.window)  # of each item's windows
         # As many edits as asked for, but never so many that no q-gram need survive.
-        self.edits = np.minimum((options.edit_share * sizes).astype(np.int64), (sizes - Q) // Q)
-        self.least = sizes - Q + 1 - self.edits * Q
-        grams = [_grams(w) for w in self.windows]
-        flat = np.concatenate([*grams, np.zeros(0, np.uint64)])
-        order = np.argsort(flat, kind="stable")
-        self.owner = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
-        self.position = np.concatenate([*(np.arange(len(g)) for g in grams), np.zeros(0, np.int64)])[order].astype(np.int64)
-        self.grams, self.first, self.times = np.unique(flat[order], return_index=True, return_counts=True)
-        self.filter = np.zeros(1 << _FILTER_BITS, bool)
+        self.edits = np.minimum((options.edit_share * self.sizes).astype(np.int64), (self.sizes - Q) // Q)
+        self.least = self.sizes - Q + 1 - self.edits * Q
+        starts = [
+            begin + np.unique(np.append(np.arange(0, last, options.stride), last))
+            for begin, last in zip(self.begins, lengths - self.sizes, strict=True)
+        ]
+        self.owner = np.repeat(np.arange(len(starts)), [len(s) for s in starts])
+        self.starts = np.concatenate([*starts, np.zeros(0, np.int64)])
+        whole = np.ones(len(self.text), bool)  # q-grams that end in the item they begin in
+        for n in range(1, Q):
+            whole[self.ends - n] = False
+        position = np.flatnonzero(whole).astype(np.int32)
+        grams = _grams(self.text)[position]
+        order = np.argsort(grams, kind="stable")
+        self.grams, self.position = grams[order], position[order]
+        self.bits = max(_FILTER_BITS, int(8 * len(grams)).bit_length())
+        self.filter = np.zeros(1 << self.bits, bool)
         self.filter[self._slot(self.grams)] = True
 
-    @staticmethod
-    def _slot(grams: np.ndarray) -> np.ndarray:
-        return (grams * _MULTIPLIER) >> np.uint64(64 - _FILTER_BITS)
+    def _slot(self, grams: np.ndarray) -> np.ndarray:
+        return (grams * _MULTIPLIER) >> np.uint64(64 - self.bits)
 
     def _shared(self, stream: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Window and diagonal of every q-gram that the document shares with a window."""
+        """Place in the document and in the passages of every q-gram that both hold."""
         grams = _grams(stream)
         maybe = np.flatnonzero(self.filter[self._slot(grams)])
-        at = np.minimum(np.searchsorted(self.grams, grams[maybe]), len(self.grams) - 1)
-        same = self.grams[at] == grams[maybe]
-        places, at = maybe[same], at[same]
-        times = self.times[at]
-        step = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-        entry = np.repeat(self.first[at], times) + step
-        return self.owner[entry], np.repeat(places, times) - self.position[entry]
+        first = np.minimum(np.searchsorted(self.grams, grams[maybe]), len(self.grams) - 1)
+        same = self.grams[first] == grams[maybe]
+        places, first = maybe[same], first[same]
+        times = np.searchsorted(self.grams, grams[places], "right") - first
+        return np.repeat(places, times), self.position[_ranges(first, times)].astype(np.int64)
+
+    def _bands(self, owner: np.ndarray, diagonal: np.ndarray, item: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Cells of k + 1 diagonals; any match lies in two neighbouring ones, which make a band.
+
+        Returns the cells, the one of each q-gram, whether the band that begins there
+        reaches the bound, and the number of cells that each owner may have.
+        """
+        cell = diagonal // (self.edits[item] + 1)
+        span = int(cell.max()) + 2
+        cells, at, which, band = np.unique(owner * span + cell, return_index=True, return_inverse=True, return_counts=True)
+        joined = np.flatnonzero(np.diff(cells) == 1)
+        counts = band.copy()
+        band[joined] += counts[joined + 1]
+        return cells, which, band >= self.least[item[at]], span
 
     def find(self, text: str | None) -> list[tuple[int, int, int, int]]:
         """Passages in ``text``: item, start and end in characters (exact but for the edits), edits of the worst window."""
         stream, at = letters(text)
-        if len(stream) < Q or not self.windows:
+        if len(stream) < Q or not self.item_ids:
+            return []
+        places, position = self._shared(stream)
+        if not len(places):
             return []
-        owner, diagonal = self._shared(stream)
+        # Whole items first: few have a band that any of their windows could reach the bound in.
+        item = np.searchsorted(self.ends, position, "right")
+        cells, which, enough, _ = self._bands(item, places - position + self.ends[item], item)
+        enough[1:] |= enough[:-1] & (np.diff(cells) == 1)
+        places, position = places[enough[which]], position[enough[which]]
+        if not len(places):
+            return []
+        first = np.searchsorted(self.starts + self.sizes[self.owner] - Q, position)
+        times = np.searchsorted(self.starts, position, "right") - first
+        owner = _ranges(first, times)
+        shift = int(self.sizes.max())
+        diagonal = np.repeat(places - position, times) + self.starts[owner] + shift
         if not len(owner):
             return []
-        # Cells of k + 1 diagonals; any match lies in two neighbouring ones, which make a band.
-        shift = max(len(w) for w in self.windows)
-        cell = (diagonal + shift) // (self.edits[owner] + 1)
-        span = int(cell.max()) + 2
-        cells, counts = np.unique(owner * span + cell, return_counts=True)
-        band = counts.copy()
-        joined = np.flatnonzero(np.diff(cells) == 1)
-        band[joined] += counts[joined + 1]
+        cells, _, enough, span = self._bands(owner, diagonal, self.owner[owner])
         found: dict[int, list[int]] = {}
-        for i in np.flatnonzero(band >= self.least[cells // span]):
-            window, k = self.windows[cells[i] // span], int(self.edits[cells[i] // span])
-            first = int(cells[i] % span) * (k + 1) - shift - k
+        for cell in cells[enough]:
+            item, start = self.owner[cell // span], self.starts[cell // span]
+            window, k = self.text[start : start + self.sizes[item]], int(self.edits[item])
+            first = int(cell % span) * (k + 1) - shift - k
             aligned = banded_edits(window, stream, first, 4 * k + 2, k)
             if aligned is not None:
                 edits, end = aligned
                 start = int(at[max(0, end - len(window))])
-                hit = found.setdefault(self.item_ids[cells[i] // span], [start, int(at[end - 1]) + 1, edits])
+                hit = found.setdefault(self.item_ids[item], [start, int(at[end - 1]) + 1, edits])
                 hit[:] = [min(hit[0], start), max(hit[1], int(at[end - 1]) + 1), max(hit[2], edits)]
         raw = (text or "").encode("utf-8", "replace") if found else b""
         chars = lambda n: len(raw[:n].decode("utf-8", "ignore"))
         return sorted((item, chars(a), chars(b), edits) for item, (a, b, edits) in found.items())
 
 
-def leaked_passages(benchmark: DataFrame, text: Column, options: LeakOptions = LeakOptions()) -> Column:
-    """Column of the benchmark passages found in ``text``: item, span and edits.
+def _finders(benchmark: DataFrame, options: LeakOptions) -> Iterator[Callable[[Column], Column]]:
+    """Functions that find the passages of one block of ``benchmark`` each.
 
-    ``benchmark(item_id, text)`` is indexed in blocks of bounded size, so that what
-    is sent to the executors at a time does not grow with it.  Null, empty and very
-    short texts hold no passage, and null or very short items are never found.  An
-    item listed twice is found once.
+    The indexes of two blocks are held at most, so memory does not grow with the benchmark.
     """
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").alias("item")).distinct()
-    size = items.agg(F.sum(F.length("item"))).first()[0] or 0
+    items = benchmark.where("item_id is not null").select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
+    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + size // options.block_characters
-    found = []
     for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block).collect()
-        found.append(_find_in(PassageIndex([(r.item_id, r.item) for r in part if r.item_id is not None], options))(text))
-    return F.concat(*found) if len(found) > 1 else found[0]
+        part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect()  # one block
+        yield _find_in(PassageIndex([(r.item_id, r.text) for r in part], options))
+
+
+def _gathered(parts: Iterator[DataFrame], spark: SparkSession) -> DataFrame:
+    """All rows of ``parts``, each written to the shared checkpoint folder before the next is made."""
+    folder = f"{checkpoint_root(spark).rstrip('/')}/passages-{uuid.uuid4().hex[:12]}"
+    for part in parts:
+        part.write.mode("append").parquet(folder)
+        schema = part.schema
+        del part  # and with it the index that it holds
+    return spark.read.schema(schema).parquet(folder)
 
 
 def _find_in(index: PassageIndex):
@@ -183,7 +221,19 @@ def _find_in(index: PassageIndex):
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, options: LeakOptions = LeakOptions()) -> DataFrame:
     """One row per document and benchmark item found in it: ``doc_id, item_id, start, end, edits``.
 
-    Clean documents have no row; repeated documents have one each.
+    Clean documents have no row; repeated documents have one each.  Null, empty and very
+    short texts hold no passage, and null or very short items of ``benchmark(item_id,
+    text)`` are never found.  An item listed twice is found once.
     """
-    hits = docs.select("doc_id", leaked_passages(benchmark, F.col("text"), options).alias("hits"))
-    return hits.select("doc_id", F.inline("hits"))
+    found = (docs.select("doc_id", F.inline(find(F.col("text")))) for find in _finders(benchmark, options))
+    return _gathered(found, docs.sparkSession)
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, options: LeakOptions = LeakOptions()) -> DataFrame:
+    """The rows of ``docs`` whose text holds no benchmark passage, see ``benchmark_leaks``."""
+    digest = F.sha2("text", 256)
+    leaking = (
+        docs.where(F.size(find(F.col("text"))) > 0).select(digest.alias("leaking")).distinct()
+        for find in _finders(benchmark, options)
+    )
+    return docs.join(_gathered(leaking, docs.sparkSession), digest == F.col("leaking"), "left_anti")
