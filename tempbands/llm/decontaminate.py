@@ -31,10 +31,14 @@ HITS = "array<struct<item_id: bigint, start: int, end: int, edits: int>>"
 
 @dataclass(frozen=True)
 class LeakOptions:
-    """Passages are cut into windows of ``window`` characters, ``stride`` apart."""
+    """Passages are cut into windows of ``window`` characters, ``stride`` apart.
+
+    A fragment as long as a window misses at most half a stride of the nearest one, which
+    the allowed edits cover; so it is found wherever in the passage it begins.
+    """
 
     window: int = 64
-    stride: int = 32
+    stride: int = 13
     edit_share: float = 0.1
     block_characters: int = 4_000_000  # of benchmark text indexed at a time
 
