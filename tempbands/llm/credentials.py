@@ -42,7 +42,7 @@ Span = tuple[int, int, str]
 # What makes a weak part worth reporting, by role.
 COMPLEMENTS = {
     "identity": ("assign", "hex", "keylike"),
-    "endpoint": ("assign", "hex", "access"),
+    "endpoint": ("assign", "access"),
     "keylike": ("access", "identity"),
 }
 

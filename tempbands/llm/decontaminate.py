@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tempbands.llm.dropping import without_keys
 from tempbands.session import checkpoint_root
 
 Q = 8
@@ -235,9 +236,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, options: LeakOptions
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, options: LeakOptions = LeakOptions()) -> DataFrame:
     """The rows of ``docs`` whose text holds no benchmark passage, see ``benchmark_leaks``."""
-    digest = F.sha2("text", 256)
+    digest = F.sha2(docs["text"], 256)
     leaking = (
-        docs.where(F.size(find(F.col("text"))) > 0).select(digest.alias("leaking")).distinct()
+        docs.where(F.size(find(docs["text"])) > 0).select(digest.alias("digest")).distinct()
         for find in _finders(benchmark, options)
     )
-    return docs.join(_gathered(leaking, docs.sparkSession), digest == F.col("leaking"), "left_anti")
+    return without_keys(docs, _gathered(leaking, docs.sparkSession), digest)

@@ -20,10 +20,11 @@ from itertools import combinations, repeat
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tempbands.llm.components import connected_components
+from tempbands.llm.dropping import split_by_keys
 from tempbands.session import durable
 
 BITS = 64
@@ -139,8 +140,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     without an id are all kept.
     """
     groups = near_duplicate_groups(docs, shingle_words=shingle_words, radius=radius)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    same_id = Window.partitionBy("doc_id").orderBy("doc_id")
-    number = "row of this id"
-    named = docs.join(first, "doc_id", "left_semi").withColumn(number, F.row_number().over(same_id))
-    return named.where(F.col(f"`{number}`") == 1).drop(number).unionByName(docs.where("doc_id is null"))
+    copies = durable(groups.where("doc_id <> component_id").select("doc_id").distinct())
+    repeated = groups.where("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    maybe, others = split_by_keys(docs, copies.unionByName(repeated.select("doc_id")), docs["doc_id"])
+    kept = maybe.where("doc_id is not null").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return kept.unionByName(others).unionByName(maybe.where("doc_id is null"))
