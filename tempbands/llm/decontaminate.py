@@ -11,17 +11,16 @@ by an alignment restricted to the band.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tempbands.llm.dropping import without_keys
-from tempbands.session import checkpoint_root
+from tempbands.llm.frames import gathered
 
 Q = 8
 _FILTER_BITS = 20
@@ -202,16 +201,6 @@ def _finders(benchmark: DataFrame, options: LeakOptions) -> Iterator[Callable[[C
         yield _find_in(PassageIndex([(r.item_id, r.text) for r in part], options))
 
 
-def _gathered(parts: Iterator[DataFrame], spark: SparkSession) -> DataFrame:
-    """All rows of ``parts``, each written to the shared checkpoint folder before the next is made."""
-    folder = f"{checkpoint_root(spark).rstrip('/')}/passages-{uuid.uuid4().hex[:12]}"
-    for part in parts:
-        part.write.mode("append").parquet(folder)
-        schema = part.schema
-        del part  # and with it the index that it holds
-    return spark.read.schema(schema).parquet(folder)
-
-
 def _find_in(index: PassageIndex):
     @F.pandas_udf(HITS)
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -231,7 +220,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, options: LeakOptions
     text)`` are never found.  An item listed twice is found once.
     """
     found = (docs.select("doc_id", F.inline(find(F.col("text")))) for find in _finders(benchmark, options))
-    return _gathered(found, docs.sparkSession)
+    return gathered(found, "passages")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, options: LeakOptions = LeakOptions()) -> DataFrame:
@@ -241,4 +230,4 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, options: LeakOptions =
         docs.where(F.size(find(docs["text"])) > 0).select(digest.alias("digest")).distinct()
         for find in _finders(benchmark, options)
     )
-    return without_keys(docs, _gathered(leaking, docs.sparkSession), digest)
+    return without_keys(docs, gathered(leaking, "leaks"), digest)

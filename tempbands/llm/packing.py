@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tempbands.llm.tokens import TOKEN_BYTES, encoder
+from tempbands.llm.tokens import TOKEN_BYTES, Vocabulary, encoder
 from tempbands.session import durable
 
 CAPACITY = 1024
@@ -93,12 +93,12 @@ def _places(patterns: list[tuple[tuple[int, ...], int]]) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["length", "first", "sequence", "offset"]).sort_values(["length", "first"])
 
 
-def _pieces(text: Column, ranks: str, capacity: int, end_id: int) -> Column:
+def _pieces(text: Column, source: Vocabulary, capacity: int, end_id: int) -> Column:
     """Number of token ids and the checksum of every piece."""
 
     @F.pandas_udf("n_ids long, checksums array<long>")
     def of_texts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encode, end = encoder(ranks).encode, np.array([end_id], "<u4").tobytes()
+        encode, end = encoder(source).encode, np.array([end_id], "<u4").tobytes()
         for texts in batches:
             rows = []
             for text in texts:
@@ -113,7 +113,7 @@ def _pieces(text: Column, ranks: str, capacity: int, end_id: int) -> Column:
 
 def pack_documents(
     docs: DataFrame,
-    tokenizer: str,
+    tokenizer: Vocabulary,
     capacity: int = CAPACITY,
     end_id: int = END_OF_DOCUMENT,
     id_column: str = "doc_id",
@@ -121,7 +121,7 @@ def pack_documents(
 ) -> DataFrame:
     """Pack the token ids of all documents into sequences of at most ``capacity``.
 
-    ``tokenizer`` is the vocabulary's rank file (``tokenizer_ranks``).  ``end_id`` closes every
+    Strings of special tokens in a text become these tokens.  ``end_id`` closes every
     document.  Only documents longer than the capacity are cut; all their pieces
     but the first are full.  Returns per piece: the id, ``piece`` (from 0), ``start``
     (ids of the document before it), ``length``, ``ids_crc32`` (of the little-endian

@@ -9,15 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tempbands.llm.alignment import align_vocabularies
 from tempbands.llm.credentials import STRONG_KINDS, secret_spans
 from tempbands.llm.decontaminate import benchmark_leaks
 from tempbands.llm.frames import read_table
 from tempbands.llm.licenses import license_mentions
 from tempbands.llm.packing import pack_documents
+from tempbands.llm.phrases import compare_fingerprints
 from tempbands.llm.sharding import shard_rows
 from tempbands.llm.simhash import near_duplicate_groups
+from tempbands.llm.term_search import search_texts
 from tempbands.llm.token_matrices import token_matrices
-from tempbands.llm.tokens import tokenizer_ranks
+from tempbands.llm.tokens import piece_model, vocabulary
 from tempbands.llm.topk import exact_top_k, integer_vector
 from tempbands.llm.toxicity import learned_scores, toxicity_scores
 from tempbands.llm.url_templates import Rule, filter_urls
@@ -35,7 +38,7 @@ URL_RULES = (
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every document piece in training sequences of 1024 tokens."""
-    return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_ranks())
+    return pack_documents(read_table(spark, data_dir, "documents"), vocabulary())
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +59,7 @@ def leaked_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_token_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as rows of packed token-id matrices."""
-    return token_matrices(read_table(spark, data_dir, "documents"), tokenizer_ranks())
+    return token_matrices(read_table(spark, data_dir, "documents"), vocabulary())
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,3 +121,18 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to keep each page, by its URL."""
     return filter_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies match in every document; names of special tokens are plain text."""
+    return align_vocabularies(read_table(spark, data_dir, "documents"), vocabulary()._replace(special=()), piece_model())
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrase fingerprint of every document, compared with an edited version's and the next document's."""
+    return compare_fingerprints(read_table(spark, data_dir, "documents"))
+
+
+def documents_for_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best by their words."""
+    return search_texts(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

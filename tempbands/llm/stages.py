@@ -14,7 +14,7 @@ from tempbands.llm.frames import read_table
 from tempbands.llm.packing import pack_documents
 from tempbands.llm.queries import not_toxic
 from tempbands.llm.simhash import drop_near_duplicates
-from tempbands.llm.tokens import tokenizer_ranks
+from tempbands.llm.tokens import vocabulary
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,4 +40,4 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Place of every document piece in training sequences."""
-    return pack_documents(docs, tokenizer_ranks())
+    return pack_documents(docs, vocabulary())

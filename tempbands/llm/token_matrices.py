@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tempbands.llm.tokens import encoder
+from tempbands.llm.tokens import Vocabulary, encoder
 
 ROW_TOKENS = 2048
 BLOCK_TOKENS = 2_000_000
@@ -89,7 +89,7 @@ def _matrix(pieces: list[tuple[int | None, int, np.ndarray]], row_tokens: int, p
 
 def token_matrices(
     docs: DataFrame,
-    tokenizer: str,
+    tokenizer: Vocabulary,
     row_tokens: int = ROW_TOKENS,
     end_id: int = 2,
     pad_id: int = 0,

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from tempbands.llm.packing import pack_documents, pack_lengths
 from tempbands.llm.sharding import ring_arcs, shard_rows
 from tempbands.llm.token_matrices import best_fit_rows, token_matrices
-from tempbands.llm.tokens import TokenEncoder, tokenizer_ranks
+from tempbands.llm.tokens import TokenEncoder, vocabulary
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")  # the same ids from another library
 LONG = "The quick brown fox, it's said, jumps over 13 lazy dogs.\n " * 400
@@ -23,9 +23,7 @@ TEXTS = ["", None, "a", " ", "  two  spaces ", "x\n  y", "naïve é  ü 東京
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    found = Tokenizer.from_file(VOCABULARY)
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(VOCABULARY)
 
 
 @pytest.fixture(scope="module")
@@ -35,11 +33,11 @@ def docs(spark):
 
 
 WHOLE = Tokenizer.from_file(VOCABULARY)
-CACHED = TokenEncoder(tokenizer_ranks(), cached_words=5)
+CACHED = TokenEncoder(vocabulary(), cached_words=5)
 
 
 @settings(max_examples=1000, deadline=None)
-@given(st.text(st.sampled_from(" \n\tab1.,'sé !\u3000²"), max_size=40))
+@given(st.lists(st.sampled_from([*" \n\tab1.,'sé !\u3000²", "<|endoftext|>", "<|end"]), max_size=40).map("".join))
 def test_cached_encoding_equals_the_tokenizer(text):
     assert np.frombuffer(CACHED.encode(text), "<u4").tolist() == WHOLE.encode(text, add_special_tokens=False).ids
 
@@ -60,7 +58,7 @@ def test_patterns_hold_every_length_and_fit(lengths):
 
 
 def test_every_piece_has_its_own_place(docs, tokenizer):
-    rows = pack_documents(docs, tokenizer_ranks()).collect()
+    rows = pack_documents(docs, vocabulary()).collect()
     cells = {}
     for r in rows:
         cells.setdefault(r.sequence_id, []).append((r.offset, r.length))
@@ -82,13 +80,13 @@ def test_every_piece_has_its_own_place(docs, tokenizer):
 
 def test_no_documents_give_no_pieces(docs):
     none = docs.where("false")
-    assert pack_documents(none, tokenizer_ranks()).count() == 0
-    assert token_matrices(none, tokenizer_ranks()).count() == 0
+    assert pack_documents(none, vocabulary()).count() == 0
+    assert token_matrices(none, vocabulary()).count() == 0
     assert shard_rows(none.select("doc_id"), "doc_id", 8).count() == 0
 
 
 def test_matrices_give_the_documents_back(docs, tokenizer):
-    rows = token_matrices(docs.where("doc_id <> 3"), tokenizer_ranks(), row_tokens=512, block_tokens=3000).collect()
+    rows = token_matrices(docs.where("doc_id <> 3"), vocabulary(), row_tokens=512, block_tokens=3000).collect()
     found = {}
     for r in rows:
         ids, positions = np.frombuffer(r.input_ids, "<u4"), np.frombuffer(r.position_ids, "<u4")
