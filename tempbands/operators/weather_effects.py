@@ -8,6 +8,8 @@ department never gathers its rows in one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -144,11 +146,18 @@ def sales_around_spells(spells: DataFrame, daily_sales: DataFrame, stores: DataF
     )
 
 
-def wet_location_days(precipitation: DataFrame, stations: DataFrame, least_mm: float) -> DataFrame:
-    """Whether each location-day with a usable amount was wet: ``location, date, wet``."""
+def wet_location_days(
+    precipitation: DataFrame, stations: DataFrame, least_mm: float, location_fn: Callable[[Column], Column] | None = None
+) -> DataFrame:
+    """Whether each location-day with a usable amount was wet: ``location, date, wet``.
+
+    ``location_fn`` rewrites the location text, for example to fold it.
+    """
+    location = location_key("state", "name")
+    location = location_fn(location) if location_fn else location
     mm = F.col("precip_mm")
     usable = precipitation.where(mm.isNotNull() & ~F.isnan(mm) & (mm >= 0)).select("station_id", "date", "precip_mm")
-    places = stations.select("station_id", location_key("state", "name").alias("location")).where("location is not null")
+    places = stations.select("station_id", location.alias("location")).where("location is not null")
     return usable.join(places, "station_id").groupBy("location", "date").agg((F.max("precip_mm") >= least_mm).alias("wet"))
 
 
