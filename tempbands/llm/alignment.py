@@ -29,7 +29,7 @@ from tempbands.llm.frames import gathered, stored
 from tempbands.llm.tokens import TOKEN_BYTES, Vocabulary, encoder, ids, piece_encoder
 from tempbands.session import durable
 
-BLOCK_LINKS = 2_000_000
+BLOCK_LINKS = 1_000_000
 PAIRS_AT_ONCE = 2_000_000
 PART_BYTES = 500_000  # of text aligned at a time
 

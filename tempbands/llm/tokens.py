@@ -54,7 +54,7 @@ def piece_model(folder: str | None = None) -> bytes:
 class TokenEncoder(dict):
     """Encodes texts to the bytes of their token ids; as a dictionary, it caches words."""
 
-    def __init__(self, source: Vocabulary, cached_words: int = 500_000):
+    def __init__(self, source: Vocabulary, cached_words: int = 200_000):
         import tiktoken
 
         pairs = (line.split() for line in source.ranks.splitlines())
@@ -103,7 +103,7 @@ class TokenEncoder(dict):
 class PieceEncoder(dict):
     """Encodes texts with a piece vocabulary, which puts a space before them; caches words likewise."""
 
-    def __init__(self, model: bytes, cached_words: int = 500_000):
+    def __init__(self, model: bytes, cached_words: int = 200_000):
         import sentencepiece
 
         self._model = sentencepiece.SentencePieceProcessor(model_proto=model)

@@ -142,7 +142,7 @@ class Restorer:
 
     def __init__(self, model: LetterModel, channel_cost: float):
         self.model = model
-        self.restore = lru_cache(maxsize=200_000)(lambda word: model.restore(word, channel_cost))
+        self.restore = lru_cache(maxsize=50_000)(lambda word: model.restore(word, channel_cost))
 
     def words(self, text: str | None) -> set[str]:
         text = (text or "").lower()
