@@ -23,15 +23,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ORDER = 4
+RARE = 3.0  # nats; a letter doubled where the corpus does so less often than that is a disguise
+WORDS_KEPT = 20_000  # by each cache of a task
 LETTERS = 27  # a to z, and 0 for everything between words
 LOOKS_LIKE = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "*": "aeiou",
 }
 WORD = re.compile(r"[^\W\d_]+")
-SPACED = re.compile(r"(?<!\S)[^\W_](?:[ ][^\W_]){3,}(?!\S)")
+SPACED = re.compile(r"(?<!\S)[\w$@!|+*](?:[ ][\w$@!|+*]){2,}[ ][\w$@](?!\S)")  # a mark set apart at the end is punctuation
 SPLIT = re.compile(r"[\w$@!|+*](?:[._\-][\w$@!|+*]){3,}")
-TRIPLE = re.compile(r"([^\W\d_])\1\1")
+DOUBLE = re.compile(r"([^\W\d_])\1")
 EDGES = ".,;:?!\"'()[]{}<>«»„“”…*"
 
 
@@ -81,6 +83,17 @@ class LetterModel:
         common = (counts.sum(axis=0) + 1) / (counts.sum() + LETTERS)
         self.costs = -np.log((counts + 2 * common) / (counts.sum(axis=1, keepdims=True) + 2)).astype(np.float32)
 
+    def stutters(self, word: str) -> bool:
+        """Whether a letter is doubled where the corpus hardly ever doubles it."""
+        for pair in DOUBLE.finditer(word):
+            at = 0
+            for x in word[max(0, pair.end() - ORDER) : pair.end() - 1]:
+                at = at * LETTERS + (int(_FOLD[ord(x)]) if ord(x) < 256 else 0)
+            code = int(_FOLD[ord(pair[1])]) if ord(pair[1]) < 256 else 0
+            if code and self.costs[at, code] > RARE or word[pair.end() : pair.end() + 1] == pair[1]:
+                return True
+        return False
+
     def restore(self, word: str, channel_cost: float) -> str:
         """The likeliest spelling behind a disguised word."""
         lattice: list[list[tuple[str, float]]] = []
@@ -142,7 +155,8 @@ class Restorer:
 
     def __init__(self, model: LetterModel, channel_cost: float):
         self.model = model
-        self.restore = lru_cache(maxsize=50_000)(lambda word: model.restore(word, channel_cost))
+        self.restore = lru_cache(WORDS_KEPT)(lambda word: model.restore(word, channel_cost))
+        self.steady = lru_cache(WORDS_KEPT)(lambda word: model.restore(word, channel_cost) if model.stutters(word) else word)
 
     def words(self, text: str | None) -> set[str]:
         text = (text or "").lower()
@@ -157,9 +171,8 @@ class Restorer:
                 words.add(self.restore(re.sub(r"[._\-]", "", token)))
             elif not token.isalnum() or any(c.isdigit() for c in token):
                 words.update(self.restore(part) for part in re.findall(r"[\w$@!|+*]+", token) if not part.isalpha())
-        words.update(self.restore(m[0].replace(" ", "")) for m in SPACED.finditer(text))
-        if TRIPLE.search(text):
-            words.update([self.restore(w) for w in words if TRIPLE.search(w)])
+        words.update(self.restore(m[0].replace(" ", "")) for m in SPACED.finditer(text) if any(map(str.isalpha, m[0])))
+        words.update([self.steady(w) for w in words])
         words.discard("")
         return words
 
@@ -250,13 +263,8 @@ def learned_scores(docs: DataFrame, labelled: DataFrame, options: ToxicityOption
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         restorer = Restorer(model, cost)
+        missed = lru_cache(WORDS_KEPT)(lambda word: min(misses.get(f, 0.0) for f in _features(word, options.prefixes)))
         for texts in batches:
-            scores = []
-            for text in texts:
-                missed = sum(
-                    min(misses.get(f, 0.0) for f in _features(w, options.prefixes)) for w in restorer.words(text)
-                )
-                scores.append(1 - (1 - rest) * math.exp(missed))
-            yield pd.Series(scores, dtype="float64")
+            yield pd.Series([1 - (1 - rest) * math.exp(math.fsum(map(missed, restorer.words(t)))) for t in texts], dtype="float64")
 
     return score(docs["text"])
