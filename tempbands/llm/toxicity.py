@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ORDER = 4
-RARE = 3.0  # nats; a letter doubled where the corpus does so less often than that is a disguise
+RARE = 5.0  # nats; a letter doubled where the corpus does so less often than that is a disguise
 WORDS_KEPT = 20_000  # by each cache of a task
 LETTERS = 27  # a to z, and 0 for everything between words
 LOOKS_LIKE = {
