@@ -25,11 +25,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tempbands.llm.frames import gathered, stored
+from tempbands.llm.frames import gathered
 from tempbands.llm.tokens import TOKEN_BYTES, Vocabulary, encoder, ids, piece_encoder
-from tempbands.session import durable
+from tempbands.session import durable, stored
 
 BLOCK_LINKS = 1_000_000
+BLOCKS_AT_ONCE = 4  # in the memory of a task; each has several MB
 PAIRS_AT_ONCE = 2_000_000
 PART_BYTES = 500_000  # of text aligned at a time
 
@@ -216,7 +217,7 @@ def align_vocabularies(
     are aligned row by row; other columns are ignored; no documents give no rows.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    blocks = stored(aligned_blocks(texts, source, pieces), "alignment")
+    blocks = stored(aligned_blocks(texts, source, pieces), "alignment", BLOCKS_AT_ONCE)
     listed = blocks.select(F.explode(F.arrays_zip("pairs", "times")).alias("pair")).select("pair.pairs", "pair.times")
     totals = durable(listed.groupBy("pairs").agg(F.sum("times").alias("total")))
     piece = F.col("pairs").bitwiseAND((1 << 32) - 1).alias("piece")

@@ -15,16 +15,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as compressed Parquet in the shared checkpoint folder and read it from there.
-
-    Unlike a checkpoint, the stored table can be read in part and takes less room.
-    """
-    folder = f"{checkpoint_root(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-    df.write.option("compression", "zstd").parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
 def gathered(parts: Iterable[DataFrame], name: str) -> DataFrame:
     """All rows of ``parts`` (one at least), each written to the shared checkpoint folder before the next is made."""
     folder = None

@@ -75,6 +75,20 @@ def durable(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, name: str, rows_at_once: int | None = None) -> DataFrame:
+    """Write ``df`` as compressed Parquet in the shared checkpoint folder and read it from there.
+
+    Unlike a checkpoint, the stored table can be read in part and takes less room.  Writers and
+    readers hold up to ``rows_at_once`` rows in memory, which matters where a row is large.
+    """
+    folder = f"{checkpoint_root(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    writer = df.write.option("compression", "zstd")
+    if rows_at_once:
+        writer = writer.option("parquet.block.row.count.limit", rows_at_once)
+    writer.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused path under the checkpoint folder for one run's output."""
     root = checkpoint_root(spark)
