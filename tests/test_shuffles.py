@@ -7,7 +7,10 @@ import re
 
 from pyspark.sql import functions as F
 
+from tempbands.operators import diagnostics
 from tempbands.session import stored
+from tempbands.sources.tables import DAILY_SALES, STORES
+from tests.builders import money
 
 DAY = dt.date(2015, 3, 1)
 
@@ -30,3 +33,11 @@ def test_large_rows_are_stored_few_at_a_time(spark):
     groups = pq.ParquetFile(file).metadata
     assert [groups.row_group(n).num_rows for n in range(groups.num_row_groups)] == [4, 4, 2]
     assert rows.count() == 10
+
+
+def test_department_days_are_counted_without_a_group_for_each(spark):
+    at = dt.datetime(2015, 3, 2)
+    sales = [(1, dept, DAY, money(1), at) for dept in (-1, 0, 63, 64, 64, 5000, None)] + [(2, None, DAY, money(1), at)]
+    spans = diagnostics.store_activity_spans(spark.createDataFrame(sales, DAILY_SALES), spark.createDataFrame([(1, "A")], STORES))
+    assert {(r.store_id, r.dept_days, r.sales_rows) for r in spans.collect()} == {(1, 5, 7), (2, 0, 1)}
+    assert not [line for line in plan_lines(spans) if re.search(r"keys=\[[^]]*dept[,\]]", line)]
