@@ -8,7 +8,7 @@ stage.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tempbands.functions import (
@@ -110,9 +110,9 @@ def validate_sources(
 ) -> DataFrame:
     """Rows failing each data-quality check, one row per table and check.
 
-    Each table is read once: rows are grouped by key (or by all columns), and
-    every count is a weighted sum over those groups, so repeated keys and
-    rows are found without self-joins or windows.
+    Each table is read once, and its repeated keys and rows are found without
+    self-joins.  Facts are shuffled before they are compared, so the memory of a
+    task goes by the size of a shuffle partition, not of an input file.
     """
     n = F.col("_n")
 
@@ -126,22 +126,21 @@ def validate_sources(
     )
     out = _check_rows("stores", stores_counts, ["null_location", "repeated_key"])
 
-    # Both groupings of sales, by whole row and by key, can use this one shuffle.
-    by_key = daily_sales.repartition("store_id", "dept", "date")
-    sales_groups = _flag_known(_repeat_counts(by_key, list(SALES_COLUMNS)), "store_id", stores, "store", "_known")
-    by_sales_key = sales_groups.groupBy("store_id", "dept", "date").agg(
-        F.sum(n).alias("_k"),
-        F.sum(F.when(~F.col("_known"), n).otherwise(0)).alias("_unknown"),
-        F.sum(F.when(F.col("sales").isNull(), n).otherwise(0)).alias("_null_sales"),
-        F.sum(n - 1).alias("_repeats"),
+    # Nearly every sales row has a key of its own.  One shuffle and one sort bring repeats together;
+    # groups would take several times the rows' memory.
+    same_key = Window.partitionBy("store_id", "dept", "date")
+    same_row = Window.partitionBy(*SALES_COLUMNS).orderBy("loaded_at")
+    sales_rows = daily_sales.repartition("store_id", "dept", "date").select(
+        "*", F.row_number().over(same_row).alias("_nth"), F.count(F.lit(1)).over(same_key).alias("_k")
     )
-    sales_counts = by_sales_key.agg(
-        F.sum("_k").alias("total_rows"),
-        F.sum("_unknown").alias("unknown_store"),
-        F.sum(F.when(F.col("dept").isNull(), F.col("_k")).otherwise(0)).alias("null_dept"),
-        F.sum("_null_sales").alias("null_sales"),
-        F.sum("_repeats").alias("repeated_row"),
-        _repeated_key(F.col("_k")).alias("repeated_key"),
+    count_if = lambda condition: F.count(F.when(condition, 1))
+    sales_counts = _flag_known(sales_rows, "store_id", stores, "store", "_known").agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        count_if(~F.col("_known")).alias("unknown_store"),
+        count_if(F.col("dept").isNull()).alias("null_dept"),
+        count_if(F.col("sales").isNull()).alias("null_sales"),
+        count_if(F.col("_nth") > 1).alias("repeated_row"),
+        count_if(F.col("_k") > 1).alias("repeated_key"),
     )
     out = out.unionByName(
         _check_rows(
@@ -162,7 +161,7 @@ def validate_sources(
     out = out.unionByName(_check_rows("stations", stations_counts, ["null_state", "repeated_key"]))
 
     reading_groups = _flag_known(
-        _repeat_counts(readings, list(READINGS_COLUMNS)), "station_id", stations, "station_id", "_known"
+        _repeat_counts(readings.repartition("station_id", "date"), list(READINGS_COLUMNS)), "station_id", stations, "station_id", "_known"
     )
     v = F.col("obs_value")
     readings_counts = reading_groups.agg(

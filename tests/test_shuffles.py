@@ -7,10 +7,10 @@ import re
 
 from pyspark.sql import functions as F
 
-from tempbands.operators import diagnostics
+from tempbands.operators import diagnostics, quality
 from tempbands.session import stored
-from tempbands.sources.tables import DAILY_SALES, STORES
-from tests.builders import money
+from tempbands.sources.tables import DAILY_SALES, STORES, read_sources
+from tests.builders import frames, money, ts
 
 DAY = dt.date(2015, 3, 1)
 
@@ -35,6 +35,23 @@ def test_large_rows_are_stored_few_at_a_time(spark):
     assert rows.count() == 10
 
 
+def test_validation_compares_facts_after_their_shuffle(spark, small_dir):
+    src = read_sources(spark, small_dir)
+    checks = quality.validate_sources(src["stores"], src["daily_sales"], src["stations"], src["readings"])
+    assert len([line for line in shuffles(checks) if "REPARTITION_BY_COL" in line]) == 2
+
+
+def test_repeated_sales_rows_and_keys_are_counted(spark):
+    at = ts("2015-03-02")
+    sales = [(1, 1, "2015-03-01", 5, at)] * 3 + [(1, 1, "2015-03-01", None, at), (9, None, "2015-03-01", 5, at), (9, None, "2015-03-01", 5, at)]
+    t = frames(spark, [(1, "A"), (1, "B")], [], [], [*sales, (1, 2, "2015-03-01", 5, at)])
+    rows = quality.validate_sources(t["stores"], t["daily_sales"], t["stations"], t["readings"]).where("table_name = 'daily_sales'").collect()
+    assert {r.total_rows for r in rows} == {7}
+    assert {r.check_name: r.failing_rows for r in rows} == {
+        "unknown_store": 2, "null_dept": 2, "null_sales": 1, "repeated_row": 3, "repeated_key": 6
+    }
+
+
 def test_department_days_are_counted_without_a_group_for_each(spark):
     at = dt.datetime(2015, 3, 2)
     sales = [(1, dept, DAY, money(1), at) for dept in (-1, 0, 63, 64, 64, 5000, None)] + [(2, None, DAY, money(1), at)]
