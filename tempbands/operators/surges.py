@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tempbands.session import durable
 
 SETS_AT_ONCE = 100_000
-ROWS_AT_ONCE = 4096
+ROWS_AT_ONCE = 65_536  # a set costs as much for few rows as for many
 DEPTS = 128  # department numbers are below
 
 
@@ -25,18 +25,28 @@ def surging_rows(sales: DataFrame, times_mean: tuple[int, int]) -> DataFrame:
     return sales.withColumn("surges", (total > 0) & enough)
 
 
+def _blocks(batches: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """The rows of all batches, ``ROWS_AT_ONCE`` or somewhat more at a time."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= ROWS_AT_ONCE:
+            yield np.concatenate(held)
+            held = []
+    if sum(map(len, held)):
+        yield np.concatenate(held)
+
+
 def _days_with_all(sets: list[list[int]]):
     """A function that counts, per set, the rows of ``depts`` that hold all of it."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = np.zeros(len(sets), np.int64)
-        for batch in batches:
-            for at in range(0, len(batch), ROWS_AT_ONCE):
-                part = batch["depts"].iloc[at : at + ROWS_AT_ONCE]
-                there = np.zeros((DEPTS, len(part)), bool)
-                there[np.concatenate(part.to_numpy()), np.repeat(np.arange(len(part)), part.str.len())] = True
-                days = np.packbits(there, axis=1)
-                held += [int(np.bitwise_count(np.bitwise_and.reduce(days[depts])).sum()) for depts in sets]
+        for part in _blocks(batch["depts"].to_numpy() for batch in batches):
+            there = np.zeros((DEPTS, -(-len(part) // 64) * 64), bool)
+            there[np.concatenate(part), np.repeat(np.arange(len(part)), [len(depts) for depts in part])] = True
+            days = np.packbits(there, axis=1).view(np.uint64)
+            held += [int(np.bitwise_count(np.bitwise_and.reduce(days[depts])).sum(dtype=np.int64)) for depts in sets]
         yield pd.DataFrame({"number": np.arange(len(sets)), "trade_days": held})
 
     return count
@@ -53,9 +63,9 @@ def surging_together(sales: DataFrame, times_mean: tuple[int, int], least_share:
     days = durable(rows.groupBy("store_id", "date").agg(
         F.collect_list("dept").alias("depts"), F.collect_list(F.when(F.col("surges"), F.col("dept"))).alias("surging")
     ))
-    shares = {
-        r.dept: r.share for r in rows.groupBy("dept").agg(F.avg(F.col("surges").cast("int")).alias("share")).collect()  # departments
-    }
+    dept_days = lambda column: {r.dept: r["count"] for r in days.select(F.explode(column).alias("dept")).groupBy("dept").count().collect()}
+    sold, surged = dept_days("depts"), dept_days("surging")
+    shares = {dept: surged.get(dept, 0) / n for dept, n in sold.items()}
     all_days = days.count()
     schema = "depts string, surge_days long, trade_days long, lift double"
     if not all_days:

@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
-from tempbands.operators import diagnostics, quality
+from tempbands.operators import diagnostics, quality, surges
 from tempbands.session import stored
 from tempbands.sources.tables import DAILY_SALES, STORES, read_sources
 from tests.builders import frames, money, ts
@@ -58,3 +60,10 @@ def test_department_days_are_counted_without_a_group_for_each(spark):
     spans = diagnostics.store_activity_spans(spark.createDataFrame(sales, DAILY_SALES), spark.createDataFrame([(1, "A")], STORES))
     assert {(r.store_id, r.dept_days, r.sales_rows) for r in spans.collect()} == {(1, 5, 7), (2, 0, 1)}
     assert not [line for line in plan_lines(spans) if re.search(r"keys=\[[^]]*dept[,\]]", line)]
+
+
+def test_sets_are_counted_over_all_batches_together():
+    batches = [pd.DataFrame({"depts": [np.array([1, 2, 3]), np.array([2, 3])]}), pd.DataFrame({"depts": [np.array([127, 2])]})]
+    assert [len(block) for block in surges._blocks(b["depts"].to_numpy() for b in batches)] == [3]
+    (counts,) = surges._days_with_all([[2], [2, 3], [1, 127]])(iter(batches))
+    assert counts["trade_days"].tolist() == [3, 2, 0]
