@@ -6,50 +6,76 @@ than the calendar has days, however much the table grows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-STRETCHES = "store_id long, dept int, first_date date, last_date date, sales_rows long, level double"
 OUTLIERS = "store_id long, date date, total decimal(28,2), expected double, deviation double, typical_deviation double"
 DIGITS = 6  # of adjusted sales and deviations, so that nothing hangs on rounding noise
+SERIES_AT_ONCE = 64
 SAME = 1e-9  # relative difference up to which two splits cost the same
 
 
 def best_stretches(values: np.ndarray, least: int, penalty: float) -> list[int]:
-    """Where the stretches of the cheapest split of ``values`` start.
+    """``best_splits`` of one series."""
+    return best_splits([values], least, [penalty])[0]
+
 
-    The cost is the squared distance from each stretch's mean, plus ``penalty`` (0 or more) for
-    every stretch but the first.  Stretches have ``least`` values at least.  Ties go to fewer
-    stretches, then to earlier starts.  A start that can never again be part of the best split is
-    dropped from the search, which keeps it short where levels do shift.
+def best_splits(series: list[np.ndarray], least: int, penalties: list[float]) -> list[list[int]]:
+    """Where the stretches of the cheapest split of each of ``series`` start.
+
+    The cost is the squared distance from each stretch's mean, plus the series' penalty (0 or more)
+    for every stretch but the first.  Stretches have ``least`` values at least.  Ties go to fewer
+    stretches, then to earlier starts.  Series are searched ``SERIES_AT_ONCE`` together, those of similar length.
     """
-    n = len(values)
-    if n < 2 * least:
-        return [0]
-    values = values - values.mean()
-    sums, squares = np.append(0, np.cumsum(values)), np.append(0, np.cumsum(values**2))
-    slack = SAME * max(1.0, float(squares[-1]))
-    cost, parts, after = np.full(n + 1, np.inf), np.zeros(n + 1, np.int64), np.full(n + 1, n)
-    cost[n] = -penalty
-    ends, needed = np.array([n]), np.zeros(n + 1, np.int64)  # possible ends of a stretch, and the first start that needs each
+    found = [[0]] * len(series)
+    long = sorted((n for n, values in enumerate(series) if len(values) >= 2 * least), key=lambda n: len(series[n]))
+    for at in range(0, len(long), SERIES_AT_ONCE):
+        some = long[at : at + SERIES_AT_ONCE]
+        for n, starts in zip(some, _split([series[n] for n in some], least, np.array([penalties[n] for n in some])), strict=True):
+            found[n] = starts
+    return found
+
+
+def _split(series: list[np.ndarray], least: int, penalty: np.ndarray) -> list[list[int]]:
+    """The search of ``best_splits``, from the last possible start to the first; all series end in the last column."""
+    n = max(map(len, series))
+    values = np.zeros((len(series), n))
+    for row, own in zip(values, series, strict=True):
+        row[n - len(own) :] = own - own.mean()
+    before = np.zeros((len(series), 1))
+    sums, squares = np.hstack([before, np.cumsum(values, axis=1)]), np.cumsum(values**2, axis=1)[:, -1]
+    slack = SAME * np.maximum(1.0, squares)
+    # Cheapest split of what follows each end, plus the squares of all values before it.
+    cost = np.full((len(series), n + 1), np.inf)
+    cost[:, n] = squares - penalty
+    parts, after = np.zeros((len(series), n + 1), np.int64), np.full((len(series), n + 1), n)
+    share, rows = 1 / np.arange(1, n + 1), np.arange(len(series))
     for start in range(n - least, -1, -1):
-        if start + least <= n - least:
-            ends = np.append(start + least, ends)
-        ends = ends[needed[ends] <= start]
-        spread = squares[ends] - squares[start] - (sums[ends] - sums[start]) ** 2 / (ends - start)
-        totals = spread + penalty + cost[ends]
-        tied = np.flatnonzero(totals <= totals.min() + slack)
-        best = ends[tied][np.lexsort((ends[tied], parts[ends[tied]]))[0]]
-        cost[start], parts[start], after[start] = totals.min(), parts[best] + 1, best
-        # Stretches that begin early enough to end here would do better to.
-        needed[ends[spread + cost[ends] > cost[start] + 2 * slack]] = start - least + 1
-    starts, at = [], 0
-    while at < n:
-        starts.append(at)
-        at = int(after[at])
-    return starts
+        first = start + least
+        totals = sums[:, first:] - sums[:, start, None]
+        totals *= totals
+        totals *= share[least - 1 : n - start]
+        np.subtract(cost[:, first:], totals, out=totals)
+        least_total = totals.min(axis=1)
+        tied = totals <= (least_total + slack)[:, None]
+        best = first + tied.argmax(axis=1)
+        several = np.flatnonzero(best != n - tied[:, ::-1].argmax(axis=1))
+        if len(several):
+            fewest = np.where(tied[several], parts[several, first:], n + 1)
+            best[several] = first + fewest.argmin(axis=1)  # the earliest of them
+        cost[:, start], parts[:, start], after[:, start] = least_total + penalty, parts[rows, best] + 1, best
+    found = []
+    for own, follows in zip(series, after.tolist(), strict=True):
+        starts, at = [], n - len(own)
+        while at < n:
+            starts.append(at - n + len(own))
+            at = follows[at]
+        found.append(starts)
+    return found
 
 
 def without_weather(rows: DataFrame) -> DataFrame:
@@ -62,27 +88,32 @@ def without_weather(rows: DataFrame) -> DataFrame:
 
 
 def level_shifts(rows: DataFrame, least_rows: int, strictness: float) -> DataFrame:
-    """Stretches of steady sales of every store and department, as ``STRETCHES``; each but the first starts with a shift.
+    """Stretches of steady sales of every store and department, as ``store_id, dept, first_date, last_date, sales_rows, level``; each but the first starts with a shift.
 
     ``rows`` has ``store_id, dept, date, sales`` and ``band_index``.  A further stretch must lower the squared
     distances from the stretches' means by ``strictness`` times the logarithm of the number of
     rows, in units of the day-to-day noise.
     """
 
-    def split(series: pd.DataFrame) -> pd.DataFrame:
-        series = series.sort_values("date", ignore_index=True)
-        values = series["adjusted"].to_numpy()
-        noise = np.mean(np.diff(values) ** 2) / 2 if len(values) > 1 else 0.0
-        starts = best_stretches(values, least_rows, strictness * np.log(len(values)) * noise)
-        ends = np.append(starts[1:], len(values))
-        return pd.DataFrame({
-            "store_id": series["store_id"].iloc[0], "dept": series["dept"].iloc[0],
-            "first_date": series["date"][starts].to_numpy(), "last_date": series["date"][ends - 1].to_numpy(),
-            "sales_rows": ends - starts, "level": np.add.reduceat(values, starts) / (ends - starts),
-        })
-
-    adjusted = without_weather(rows).select("store_id", "dept", "date", "adjusted")
-    return adjusted.groupBy("store_id", "dept").applyInPandas(split, STRETCHES)
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            values = batch["adjusted"].tolist()
+            noise = [np.mean(np.diff(v) ** 2) / 2 if len(v) > 1 else 0.0 for v in values]
+            starts = best_splits(values, least_rows, [strictness * np.log(len(v)) * x for v, x in zip(values, noise, strict=True)])
+            sizes = [np.diff(np.append(s, len(v))) for s, v in zip(starts, values, strict=True)]
+            own = np.repeat(np.arange(len(batch)), [len(s) for s in starts])
+            each = lambda pick: np.concatenate([pick(*row) for row in zip(batch["days"], values, starts, sizes, strict=True)])
+            yield pd.DataFrame({
+                "store_id": batch["store_id"].to_numpy()[own], "dept": batch["dept"].to_numpy()[own],
+                "first_day": each(lambda days, v, s, n: days[s]), "last_day": each(lambda days, v, s, n: days[s + n - 1]),
+                "sales_rows": each(lambda days, v, s, n: n), "level": each(lambda days, v, s, n: np.add.reduceat(v, s) / n),
+            })
+
+    in_order = F.sort_array(F.collect_list(F.struct(F.unix_date("date").alias("day"), "adjusted"))).alias("rows")
+    series = without_weather(rows).groupBy("store_id", "dept").agg(in_order).select("store_id", "dept", F.col("rows.day").alias("days"), "rows.adjusted")
+    found = series.mapInPandas(split, "store_id long, dept int, first_day int, last_day int, sales_rows long, level double")
+    dates = [F.date_from_unix_date(day).alias(name) for day, name in (("first_day", "first_date"), ("last_day", "last_date"))]
+    return found.select("store_id", "dept", *dates, "sales_rows", "level")
 
 
 def expected_totals(days: np.ndarray, totals: np.ndarray, reach: int) -> np.ndarray:

@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from tempbands.operators import diagnostics, quality, surges
+from tempbands.operators.series import best_splits, best_stretches
 from tempbands.session import stored
 from tempbands.sources.tables import DAILY_SALES, STORES, read_sources
 from tests.builders import frames, money, ts
@@ -37,6 +38,16 @@ def test_large_rows_are_stored_few_at_a_time(spark):
     assert rows.count() == 10
 
 
+def test_many_series_split_as_each_by_itself():
+    random = np.random.default_rng(5)
+    series = [np.round(random.normal(0, 3, n) + np.where(np.arange(n) < n // 2, 0, n % 7), 1) for n in range(1, 90)]
+    series += [np.zeros(40), np.tile([1.0, 2.0], 30)]
+    penalties = [float(n % 5) * 10 for n in range(len(series))]
+    found = best_splits(series, 5, penalties)
+    assert found == [best_stretches(values, 5, penalty) for values, penalty in zip(series, penalties, strict=True)]
+    assert max(map(len, found)) > 2
+
+
 def test_validation_compares_facts_after_their_shuffle(spark, small_dir):
     src = read_sources(spark, small_dir)
     checks = quality.validate_sources(src["stores"], src["daily_sales"], src["stations"], src["readings"])
