@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from tempbands.operators import diagnostics, quality, surges
+from tempbands.operators import dedup, diagnostics, quality, surges
 from tempbands.operators.series import best_splits, best_stretches
 from tempbands.session import stored
 from tempbands.sources.tables import DAILY_SALES, STORES, read_sources
@@ -48,6 +48,14 @@ def test_many_series_split_as_each_by_itself():
     assert max(map(len, found)) > 2
 
 
+def test_sales_are_shuffled_before_repeats_are_sorted_out(spark, small_dir):
+    src = read_sources(spark, small_dir)
+    for latest in (dedup.latest_daily_sales(src["daily_sales"]), dedup.latest_readings(src["readings"])):
+        lines = plan_lines(latest)
+        (at,) = [n for n, line in enumerate(lines) if " Exchange " in line]
+        assert not [line for line in lines[at:] if "Aggregate" in line or "Sort" in line]
+
+
 def test_validation_compares_facts_after_their_shuffle(spark, small_dir):
     src = read_sources(spark, small_dir)
     checks = quality.validate_sources(src["stores"], src["daily_sales"], src["stations"], src["readings"])
