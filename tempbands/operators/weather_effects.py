@@ -123,16 +123,14 @@ def sales_around_spells(spells: DataFrame, daily_sales: DataFrame, stores: DataF
     """Mean daily sales before, during and after each spell, per department and for all (``ALL``).
 
     Only days with sales rows count.  Spells are spread into their days, so that
-    they meet the daily totals by location and day, not by a range of days.
+    they meet the daily totals by location and day, not by a range of days.  Sales are
+    shuffled once, by these two, for all totals and for the spells.
     """
     located = join_sales_stores(daily_sales.select("store_id", "dept", "date", "sales"), stores).where("location is not null")
-    by_dept = located.groupBy("location", F.col("date").alias("day"), dept_text("dept").alias("dept")).agg(
-        F.sum("sales").cast(TOTAL_TYPE).alias("total")
-    )
-    levels = by_dept.groupingSets([["location", "day", "dept"], ["location", "day"]], "location", "day", "dept").agg(
-        F.sum("total").cast(TOTAL_TYPE).alias("total"), F.grouping("dept").alias("all_depts")
-    )
-    totals = levels.select("location", "day", F.when(F.col("all_depts") == 1, ALL).otherwise(F.col("dept")).alias("dept"), "total")
+    on_days = located.select("location", F.col("date").alias("day"), "dept", "sales").repartition("location", "day")
+    by_dept = on_days.groupBy("location", "day", dept_text("dept").alias("dept")).agg(F.sum("sales").cast(TOTAL_TYPE).alias("total"))
+    levels = by_dept.select("location", "day", F.explode(F.array("dept", F.lit(ALL))).alias("dept"), "total")
+    totals = levels.groupBy("location", "day", "dept").agg(F.sum("total").cast(TOTAL_TYPE).alias("total"))
     every_day = F.sequence(F.date_sub("start_date", around_days), F.date_add("end_date", around_days))
     period = F.when(F.col("day") < F.col("start_date"), "before").when(F.col("day") > F.col("end_date"), "after").otherwise("during")
     spell_days = spells.withColumn("day", F.explode(every_day)).withColumn("period", period)

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from tempbands.operators import dedup, diagnostics, quality, surges
+from tempbands.operators import dedup, diagnostics, quality, surges, weather_effects
 from tempbands.operators.series import best_splits, best_stretches
 from tempbands.session import stored
 from tempbands.sources.tables import DAILY_SALES, STORES, read_sources
@@ -86,3 +86,10 @@ def test_sets_are_counted_over_all_batches_together():
     assert [len(block) for block in surges._blocks(b["depts"].to_numpy() for b in batches)] == [3]
     (counts,) = surges._days_with_all([[2], [2, 3], [1, 127]])(iter(batches))
     assert counts["trade_days"].tolist() == [3, 2, 0]
+
+
+def test_sales_around_spells_are_shuffled_once(spark, small_dir):
+    src = read_sources(spark, small_dir)
+    spells = spark.createDataFrame([("A", "heat", DAY, DAY, 1)], "location string, kind string, start_date date, end_date date, days int")
+    found = shuffles(weather_effects.sales_around_spells(spells, src["daily_sales"], src["stores"], 3))
+    assert len([line for line in found if "hashpartitioning(location, day," in line]) <= 2  # sales and spells
