@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from tempbands.operators import dedup, diagnostics, quality, surges, weather_effects
+from tempbands.operators import dedup, diagnostics, forecast, quality, surges, weather_effects
 from tempbands.operators.series import best_splits, best_stretches
 from tempbands.session import stored
 from tempbands.sources.tables import DAILY_SALES, STORES, read_sources
@@ -93,3 +93,11 @@ def test_sales_around_spells_are_shuffled_once(spark, small_dir):
     spells = spark.createDataFrame([("A", "heat", DAY, DAY, 1)], "location string, kind string, start_date date, end_date date, days int")
     found = shuffles(weather_effects.sales_around_spells(spells, src["daily_sales"], src["stores"], 3))
     assert len([line for line in found if "hashpartitioning(location, day," in line]) <= 2  # sales and spells
+
+
+def test_forecasts_go_by_one_row_per_weekday_and_band(spark):
+    rows = [(1, 1, DAY - dt.timedelta(n), "A", 2.0, 3) for n in range(1, 71)]
+    frame = spark.createDataFrame(rows, "store_id long, dept int, date date, location string, sales double, band_index int")
+    cells = forecast.daily_cells(frame, DAY).collect()
+    assert len(cells) == 7 and sum(c.rows for c in cells) == 70
+    assert {(c.sales, c.usual) for c in cells} == {(20.0, 2.0)}
