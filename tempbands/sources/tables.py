@@ -62,6 +62,8 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
 # What the band report needs; rain is only read where it is asked for.
 REPORT_SOURCES = ("stores", "daily_sales", "stations", "readings")
 
+MICRO_BATCH_BYTES = 512 * 1024 * 1024
+
 
 class SchemaMismatch(ValueError):
     """A source table lacks a declared column or stores it with another type."""
@@ -117,14 +119,15 @@ def stream_path(data_dir: str, name: str) -> str:
     return path
 
 
-def read_source_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = 1) -> DataFrame:
+def read_source_stream(spark: SparkSession, data_dir: str, name: str, bytes_per_trigger: int | None = MICRO_BATCH_BYTES) -> DataFrame:
     """A source table as a file stream with its declared schema.
 
-    Without ``files_per_trigger`` a micro-batch takes all files that have arrived.
+    A micro-batch takes about ``bytes_per_trigger`` of files, one file at least, so that many small
+    files don't make many micro-batches; without it, all files that have arrived.
     """
     stream = spark.readStream.schema(SOURCE_SCHEMAS[name])
-    if files_per_trigger:
-        stream = stream.option("maxFilesPerTrigger", files_per_trigger)
+    if bytes_per_trigger:
+        stream = stream.option("maxBytesPerTrigger", bytes_per_trigger)
     return stream.parquet(stream_path(data_dir, name))
 
 

@@ -58,8 +58,8 @@ def advance_report(state: BandReportState, landing: str, checkpoint: str) -> Non
     All progress is kept under ``checkpoint`` and in the state, so a stopped call is
     simply repeated.
     """
-    sales = read_source_stream(state.spark, landing, "daily_sales", files_per_trigger=None)
-    readings = read_source_stream(state.spark, landing, "readings", files_per_trigger=None)
+    sales = read_source_stream(state.spark, landing, "daily_sales", bytes_per_trigger=None)
+    readings = read_source_stream(state.spark, landing, "readings", bytes_per_trigger=None)
     query = (
         tagged_stream(sales, readings)
         .writeStream.foreachBatch(fold_into(state))

@@ -65,7 +65,7 @@ def advance_alerts(spark: SparkSession, landing: str, stations: DataFrame, out_d
     Rows may arrive in any order within one call, but not before those of earlier calls.  A stopped
     run continues from its checkpoint; the file sink keeps each alert once.
     """
-    signs = signs_of_life(read_source_stream(spark, landing, "readings", files_per_trigger=None), stations, hours)
+    signs = signs_of_life(read_source_stream(spark, landing, "readings", bytes_per_trigger=None), stations, hours)
     timed = signs.withWatermark("loaded_at", "0 seconds").withColumn("micros", F.unix_micros("loaded_at"))
     events = timed.groupBy("station_id").applyInPandasWithState(
         watch(hours * 3_600_000_000), EVENTS, "last_seen long", "append", GroupStateTimeout.EventTimeTimeout

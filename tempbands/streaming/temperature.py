@@ -66,7 +66,7 @@ def temperature_from_state(state: DataFrame, bands: Bands = DEFAULT_BANDS) -> Da
 def advance_temperature(spark: SparkSession, landing: str, stations: DataFrame, out_dir: str) -> DataFrame:
     """Take in the readings that arrived in ``landing`` since the last call; returns the table so far."""
     table = os.path.join(out_dir, "daily_temperature_state")
-    aggregated = daily_state_stream(read_source_stream(spark, landing, "readings", files_per_trigger=None), stations)
+    aggregated = daily_state_stream(read_source_stream(spark, landing, "readings", bytes_per_trigger=None), stations)
     query = (
         aggregated.writeStream.outputMode("update")
         .foreachBatch(upsert_updates(table))

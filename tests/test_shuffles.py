@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import re
 
 import numpy as np
@@ -13,6 +14,7 @@ from tempbands.operators import dedup, diagnostics, forecast, quality, surges, w
 from tempbands.operators.series import best_splits, best_stretches
 from tempbands.session import stored
 from tempbands.sources.tables import DAILY_SALES, STORES, read_sources
+from tempbands.streaming.ingest import streaming_sales_ingest
 from tests.builders import frames, money, ts
 
 DAY = dt.date(2015, 3, 1)
@@ -81,6 +83,16 @@ def test_department_days_are_counted_without_a_group_for_each(spark):
     assert not [line for line in plan_lines(spans) if re.search(r"keys=\[[^]]*dept[,\]]", line)]
 
 
+def test_small_files_share_a_micro_batch(spark, scratch):
+    folder, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    sales = [(1, 1, DAY + dt.timedelta(n), money(n), dt.datetime(2015, 3, 2)) for n in range(6)]
+    spark.createDataFrame(sales, DAILY_SALES).repartition(6).write.parquet(os.path.join(folder, "daily_sales.parquet"))
+    spark.createDataFrame([(1, "A")], STORES).write.parquet(os.path.join(folder, "stores.parquet"))
+    assert streaming_sales_ingest(spark, folder, out).count() == 6
+    commits = os.listdir(os.path.join(out, "_checkpoints", "clean", "commits"))
+    assert [name for name in commits if name.isdigit()] == ["0"]
+
+
 def test_sets_are_counted_over_all_batches_together():
     batches = [pd.DataFrame({"depts": [np.array([1, 2, 3]), np.array([2, 3])]}), pd.DataFrame({"depts": [np.array([127, 2])]})]
     assert [len(block) for block in surges._blocks(b["depts"].to_numpy() for b in batches)] == [3]
