@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from tempbands.operators import dedup, diagnostics, forecast, quality, surges, weather_effects
+from tempbands.operators import dedup, diagnostics, forecast, incremental, quality, surges, weather_effects
 from tempbands.operators.series import best_splits, best_stretches
 from tempbands.session import stored
 from tempbands.sources.tables import DAILY_SALES, STORES, read_sources
@@ -113,3 +113,8 @@ def test_forecasts_go_by_one_row_per_weekday_and_band(spark):
     cells = forecast.daily_cells(frame, DAY).collect()
     assert len(cells) == 7 and sum(c.rows for c in cells) == 70
     assert {(c.sales, c.usual) for c in cells} == {(20.0, 2.0)}
+
+
+def test_report_versions_shuffle_the_changes_once(spark):
+    changes = spark.createDataFrame([], "location string, dept string, band_index int, _batch string, joined_rows long, sales_rows long, total_sales decimal(38,2)")
+    assert len(shuffles(incremental.report_versions(None, changes))) == 1
