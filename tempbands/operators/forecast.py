@@ -21,7 +21,7 @@ HALF_LIFE_DAYS = 90  # after which a day counts half as much for the level
 SEASON_REACH_DAYS = 10  # earlier years' days that show the usual weather of a date
 CAUTION_ROWS = 30  # by which factors with few rows are drawn towards 1
 LARGEST_FACTOR = 5.0
-DIGITS = 6  # of a forecast, so that it doesn't hang on the order in which sales are summed
+DIGITS = 9  # of a forecast, so that it doesn't hang on the order in which sales are summed
 RANGE = (0.1, 0.5, 0.9)  # shares of actual sales below low, forecast and high
 
 
