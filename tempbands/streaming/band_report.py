@@ -20,34 +20,28 @@ from tempbands.plans.incremental import BandReportState
 from tempbands.plans.report import BAND_REPORT_SQL
 from tempbands.session import work_path
 from tempbands.sources.replay import replay
-from tempbands.sources.tables import DAILY_SALES, READINGS, read_source, read_source_stream
+from tempbands.sources.tables import read_source, read_source_stream
 
 
 STREAMING_BAND_REPORT_SQL = BAND_REPORT_SQL
 
 
 def tagged_stream(sales: DataFrame, readings: DataFrame) -> DataFrame:
-    """One stream of both fact tables: a kind tag and one struct per kind."""
-    no_sale = F.lit(None).cast(DAILY_SALES)
-    no_reading = F.lit(None).cast(READINGS)
-    s = sales.select(F.lit("sale").alias("kind"), F.struct(*sales.columns).alias("sale"), no_reading.alias("reading"))
-    r = readings.select(F.lit("reading").alias("kind"), no_sale.alias("sale"), F.struct(*readings.columns).alias("reading"))
-    return s.unionByName(r)
+    """One stream of both fact tables: a kind tag and the columns that the report needs of either kind."""
+    s = sales.select(F.lit("sale").alias("kind"), "store_id", "dept", "date", "sales")
+    r = readings.select(F.lit("reading").alias("kind"), "station_id", F.col("date").alias("date_text"), "obs_value")
+    return s.unionByName(r, allowMissingColumns=True)
 
 
 def fold_into(state: BandReportState):
     """A ``foreachBatch`` function folding each micro-batch into ``state``."""
 
     def fold(batch: DataFrame, epoch: int) -> None:
-        rows = batch.persist()
-        try:
-            state.apply(
-                rows.where(F.col("kind") == "sale").select("sale.*"),
-                rows.where(F.col("kind") == "reading").select("reading.*"),
-                [f"epoch-{epoch:012d}"],  # ids sort in the order of the batches
-            )
-        finally:
-            rows.unpersist()
+        state.apply(
+            batch.where(F.col("kind") == "sale").select("store_id", "dept", "date", "sales"),
+            batch.where(F.col("kind") == "reading").select("station_id", F.col("date_text").alias("date"), "obs_value"),
+            [f"epoch-{epoch:012d}"],  # ids sort in the order of the batches
+        )
 
     return fold
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -118,6 +120,36 @@ def test_incremental_state_moves_sales_when_a_late_reading_arrives(spark, scratc
     assert sorted_rows(state.report()) == sorted_rows(expected.select(*state.report().columns))
 
 
+def test_a_batch_adds_its_sales_without_rewriting_earlier_ones(spark, scratch):
+    t = hand_tables(spark)
+    state = BandReportState(spark, os.path.join(scratch, "state"), t["stores"], t["stations"])
+    sales_parts = lambda: live_parts(spark, state.root, F.col("part").startswith("sales_state"))
+    state.apply(t["daily_sales"], t["readings"], ["day-1"])
+    first = sales_parts()
+    state.apply(t["daily_sales"].where("store_id = 3 and date = '2020-01-01'"), t["readings"].limit(0), ["day-2"])
+    added = dict(sales_parts().items() - first.items())
+    assert first.items() <= sales_parts().items() and len(added) == 1
+    assert spark.read.parquet(*added.values()).count() == 1
+
+
+def test_months_in_many_folders_are_brought_together(spark, scratch, monkeypatch):
+    monkeypatch.setattr(incremental, "MOST_PARTS", 2)
+    t = hand_tables(spark)
+    later = [(1, 1, "2020-02-01", 4, ts("2020-02-02")), (1, 1, "2020-01-01", 6, ts("2020-02-02"))]
+    sales = t["daily_sales"].unionByName(frames(spark, [], [], [], later)["daily_sales"])
+    state = BandReportState(spark, os.path.join(scratch, "state"), t["stores"], t["stations"])
+    for n in range(5):  # every batch brings sales of both months, and readings that move some days
+        heat = [("S1", f"20200{m}01", "TMAX", 280.0 + 15 * n, ts("2020-02-03")) for m in (1, 2)]
+        state.apply(sales, t["readings"].unionByName(spark.createDataFrame(heat, READINGS)), [f"day-{n}"])
+        so_far = [spark.createDataFrame([(*r[:3], 280.0 + 15 * k, r[4]) for r in heat], READINGS) for k in range(n + 1)]
+        readings = [t["readings"]] * (n + 1) + so_far
+        all_sales, all_readings = reduce(DataFrame.unionByName, [sales] * (n + 1)), reduce(DataFrame.unionByName, readings)
+        expected = band_report_from_rows(banded_rows(sales_with_temperature(all_sales, t["stores"], t["stations"], all_readings)))
+        assert sorted_rows(state.report()) == sorted_rows(expected.select(*state.report().columns)), n
+    parts = live_parts(spark, state.root, F.col("part").startswith("sales_state"))
+    assert 2 <= len(parts) <= 4
+
+
 def test_report_after_every_load_day_equals_the_report_over_rows_loaded_so_far(spark, scratch):
     t = hand_tables(spark)
     late = [("S2", "20200101", "TMAX", 330.0, ts("2020-02-01", 6)), ("S3", "20200102", "TAVG", None, ts("2020-01-04", 6))]
